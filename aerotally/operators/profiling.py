@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.functions.parsing import clean_text, parse_int
+from aerotally.functions.parsing import clean_text
 from aerotally.functions.scans import running_max_before
 from aerotally.operators.ingest import (
     PARSED_LEGS_SQL, STORED_FLIGHTS_SQL, VALID_LEGS_SQL, parsed_legs, valid_legs,
@@ -166,13 +166,18 @@ def infer_column_types(legs: DataFrame, columns: list[str] = RAW_COLUMNS) -> dic
 
 
 def raw_legs_inferred(legs: DataFrame) -> DataFrame:
-    """Raw lines with every column cast to its inferred type; NA and empty become NULL."""
-    types = infer_column_types(legs)
+    """Raw lines with every column cast to its inferred type; NA and empty become NULL.
+
+    Stray header lines (``Year`` holding the text ``Year``) are left out, as
+    they would otherwise turn every column into text.
+    """
+    body = legs.where(F.col("Year").isNull() | (F.col("Year") != "Year"))
+    types = infer_column_types(body)
     cols = []
     for c in RAW_COLUMNS:
         v = F.when(F.trim(F.col(c)).isin("", "NA"), None).otherwise(F.col(c))
         cols.append((v if types[c] == "string" else F.trim(v).try_cast(types[c])).alias(c))
-    return legs.select("ingest_seq", "source_file", *cols)
+    return body.select("ingest_seq", "source_file", *cols)
 
 
 # ---------------------------------------------------------------- DuckDB statements
