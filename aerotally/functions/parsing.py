@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional minus sign and digits, optionally followed by "." and digits,
-# with surrounding blanks; group 1 is the integer part.
-INT_TEXT_PATTERN = r"^\s*(-?\d+)(?:\.\d+)?\s*$"
+# with surrounding blanks.
+INT_TEXT_PATTERN = r"^\s*-?\d+(?:\.\d+)?\s*$"
 
 # A well-formed flight key: flight number, "::", then year/month/day digits.
 KEY_PATTERN = r"^(\d+)::(\d+)/(\d+)/(\d+)$"
@@ -29,9 +29,13 @@ def parse_int(c: str | Column) -> Column:
 
     ``"1343"``, ``" -7.0 "`` and ``"12.9"`` give 1343, -7 and 12; ``NA``, empty,
     ``?``, ``1,024`` and values outside the 32-bit range give NULL.
+
+    One pattern test decides whether the text is a number; only then is its
+    integer part cast. A cast that fails is costly, so it is attempted only
+    on text that can fail solely by being out of range.
     """
-    digits = F.regexp_extract(col_of(c), INT_TEXT_PATTERN, 1)
-    return digits.try_cast("int")
+    text = col_of(c)
+    return F.when(text.rlike(INT_TEXT_PATTERN), F.substring_index(text, ".", 1).try_cast("int"))
 
 
 def flag(c: str | Column) -> Column:
@@ -68,7 +72,7 @@ def flight_key(flight_num: Column, year: Column, month: Column, day: Column) ->
 
 def key_part(key: Column, group: int) -> Column:
     """One numeric part of a well-formed key (1 flight, 2 year, 3 month, 4 day)."""
-    return F.regexp_extract(key, KEY_PATTERN, group).try_cast("int")
+    return F.when(key.rlike(KEY_PATTERN), F.regexp_extract(key, KEY_PATTERN, group).try_cast("int"))
 
 
 def hour_of_day(hhmm: Column) -> Column:

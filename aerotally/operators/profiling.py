@@ -20,6 +20,10 @@ from aerotally.schema import COLUMN_GROUPS, RAW_COLUMNS
 # A line arriving more than this many days after a flight date already seen is late.
 LATE_AFTER_DAYS = 7
 
+# Text that reads as an integer, and as a decimal number, for type inference.
+_INTEGER_TEXT = r"^[+-]?\d+$"
+_DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
 
 def null_fraction_profile(legs: DataFrame) -> DataFrame:
     """Share of missing values in each of the 29 raw columns, highest first.
@@ -146,10 +150,14 @@ def infer_column_types(legs: DataFrame, columns: list[str] = RAW_COLUMNS) -> dic
     for c in columns:
         v = F.when(F.trim(F.col(c)).isin("", "NA"), None).otherwise(F.trim(F.col(c)))
         present = v.isNotNull()
+        integral = v.rlike(_INTEGER_TEXT)
+        # Casts run only on text the patterns accept, so none of them fails.
         aggs += [
-            F.bool_and(~present | v.try_cast("int").isNotNull()).alias(f"{c}__int"),
-            F.bool_and(~present | v.try_cast("bigint").isNotNull()).alias(f"{c}__bigint"),
-            F.bool_and(~present | v.try_cast("double").isNotNull()).alias(f"{c}__double"),
+            F.bool_and(~present | (integral & F.when(integral, v.try_cast("int")).isNotNull()))
+            .alias(f"{c}__int"),
+            F.bool_and(~present | (integral & F.when(integral, v.try_cast("bigint")).isNotNull()))
+            .alias(f"{c}__bigint"),
+            F.bool_and(~present | v.rlike(_DECIMAL_TEXT)).alias(f"{c}__double"),
         ]
     row = legs.agg(*aggs).first()
     types = {}
@@ -176,7 +184,7 @@ def raw_legs_inferred(legs: DataFrame) -> DataFrame:
     cols = []
     for c in RAW_COLUMNS:
         v = F.when(F.trim(F.col(c)).isin("", "NA"), None).otherwise(F.col(c))
-        cols.append((v if types[c] == "string" else F.trim(v).try_cast(types[c])).alias(c))
+        cols.append((v if types[c] == "string" else F.trim(v).cast(types[c])).alias(c))
     return body.select("ingest_seq", "source_file", *cols)
 
 

@@ -13,9 +13,10 @@ def one_column(spark, values, type_="string"):
 
 
 def test_parse_int(spark):
-    values = ["1343", " -7.0 ", "12.9", "NA", "", None, "?", "1,024", "+5", "2147483648", "-0.5", "0979"]
+    values = ["1343", " -7.0 ", "12.9", "NA", "", None, "?", "1,024", "+5", "2147483648", "-0.5", "0979",
+              "-2147483648", "000000000000042", "99999999999999999999"]
     got = [r[0] for r in one_column(spark, values).select(parse_int("v")).collect()]
-    assert got == [1343, -7, 12, None, None, None, None, None, None, None, 0, 979]
+    assert got == [1343, -7, 12, None, None, None, None, None, None, None, 0, 979, -2147483648, 42, None]
 
 
 def test_flag(spark):
