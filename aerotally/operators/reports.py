@@ -257,6 +257,23 @@ def airport_traffic_by_hour(flights: DataFrame, airport: str) -> DataFrame:
     return ranked(counts, "flights", "hour_of_day")
 
 
+def traffic_by_hour_at_busiest_origin(flights: DataFrame) -> DataFrame:
+    """:func:`airport_traffic_by_hour` for the origin with the most flights, as one plan.
+
+    The busiest origin is a one-row frame, broadcast into the filter, so the
+    flights are derived once and both uses share that work. On a stored
+    table, prefer looking the airport up first and calling
+    :func:`airport_traffic_by_hour`, whose filter reaches the Parquet scan.
+    """
+    flights = flights.select("Origin", "Dest", "DepTime", "ArrTime")
+    top = F.broadcast(busiest_origin(flights).select(F.col("airport").alias("_a")))
+    at = flights.join(top, (F.col("Origin") == F.col("_a")) | (F.col("Dest") == F.col("_a")))
+    time = F.when(F.col("Origin") == F.col("_a"), F.col("DepTime")).otherwise(F.col("ArrTime"))
+    counts = at.groupBy(hour_of_day(time).alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("flights"))
+    return ranked(counts, "flights", "hour_of_day")
+
+
 def movements(flights: DataFrame) -> DataFrame:
     """Each flight as a departure movement and an arrival movement: ``airport, hour_of_day``.
 

@@ -105,11 +105,7 @@ def traffic_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_traffic_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly movements at the busiest origin airport."""
-    flights = flights_from(spark, data_dir)
-    airport = busiest_origin_code(flights)
-    if airport is None:
-        return reports.airport_traffic_by_hour(flights.limit(0), "none")
-    return reports.airport_traffic_by_hour(flights, airport)
+    return reports.traffic_by_hour_at_busiest_origin(flights_from(spark, data_dir))
 
 
 def busiest_hour_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
