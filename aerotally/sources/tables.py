@@ -9,8 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One Parquet table ``<data_dir>/<name>.parquet``.
+
+    A Parquet row group is read by one task, so a table stored in fewer
+    splits than the session has cores would be parsed by a few tasks while
+    the others idle. Such a table is spread round-robin over all cores first;
+    a large table has far more splits than cores and is read as it is.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def checkpoint_root(spark: SparkSession) -> str:
