@@ -90,7 +90,7 @@ def aircraft_scorecard(flights: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- delay causes
 
-def _cause_stack(measures: dict[str, str], prefix_cols: list[str]) -> str:
+def _cause_stack(measures: dict[str, str]) -> str:
     """A ``stack`` expression turning per-cause measure columns into rows."""
     parts = []
     for col, label in CAUSE_LABELS.items():
@@ -118,7 +118,7 @@ def delay_cause_totals(flights: DataFrame) -> DataFrame:
     """
     totals = _cause_measures(flights, []).where(F.col("_rows") > 0)
     return totals.selectExpr(
-        _cause_stack({"minutes": "delay_minutes", "flights": "flights"}, []))
+        _cause_stack({"minutes": "delay_minutes", "flights": "flights"}))
 
 
 def delay_minutes_by_cause(flights: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def delay_cause_minutes_by_month(flights: DataFrame) -> DataFrame:
     per_month = _cause_measures(flights, ["Year", "Month"])
     return per_month.selectExpr(
         "Year AS year", "Month AS month",
-        _cause_stack({"minutes": "delay_minutes", "flights": "delayed_flights"}, []),
+        _cause_stack({"minutes": "delay_minutes", "flights": "delayed_flights"}),
     )
 
 

@@ -71,3 +71,19 @@ def test_text_scan(spark, scratch_dir):
     with open(path, "w") as fh:
         fh.write("ola olu\n\ncenas\n")
     assert [r[0] for r in files.text_scan(spark, path).collect()] == ["ola olu", "", "cenas"]
+
+
+def test_prepared_csv_bulk_load_by_position(spark, sf0001, scratch_dir):
+    from aerotally.operators import flight_table, prepared
+
+    legs = read_table(spark, sf0001, "flight_legs")
+    prepared.write_prepared_csv(prepared.prepared_rows(legs), f"{scratch_dir}/export")
+    parts = sorted(
+        os.path.join(f"{scratch_dir}/export", f) for f in os.listdir(f"{scratch_dir}/export")
+        if f.endswith(".csv"))
+    lines = files.prepared_lines_from_csv(spark, parts)
+    assert lines.where(F.col("key") == "key").count() == len(parts)
+    prepared.bulk_load(spark, lines, f"{scratch_dir}/flights", f"{scratch_dir}/rejects")
+    loaded = flight_table.read_flight_table(spark, f"{scratch_dir}/flights")
+    assert loaded.count() == stored_flights(legs).count()
+    assert loaded.select("key").subtract(stored_flights(legs).select("key")).count() == 0
