@@ -1,0 +1,27 @@
+"""Named jobs of (spark, data_dir), gathered by name for the command line."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from aerotally.plans import (
+    flight_reports, ingest_jobs, latency_jobs, lookup_jobs, model_jobs, network_jobs, text_jobs,
+)
+
+_MODULES = (flight_reports, ingest_jobs, lookup_jobs, text_jobs, latency_jobs, network_jobs,
+            model_jobs)
+
+
+def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public job whose parameters are exactly (spark, data_dir)."""
+    found = {}
+    for module in _MODULES:
+        for name, fn in vars(module).items():
+            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+                continue
+            if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+                found[name] = fn
+    return found
