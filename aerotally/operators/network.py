@@ -69,7 +69,8 @@ def pagerank(flights: DataFrame, damping: float = DAMPING, tolerance: float = 1e
     """
     spark = flights.sparkSession
     checkpoint_root(spark)
-    edges = routes(flights)
+    # One row per route, kept so that the flights are read once.
+    edges = routes(flights).checkpoint()
     out_weight = edges.groupBy("src").agg(F.sum("flights").alias("out"))
     links = edges.join(out_weight, "src").select(
         "src", "dst", (F.col("flights") / F.col("out")).alias("share")).checkpoint()
