@@ -178,7 +178,7 @@ def delays_by_airport(flights: DataFrame, threshold: int = DELAY_THRESHOLD_MINUT
         F.count(F.lit(1)).alias("flights"),
     )
     out = counts.where(F.col("delayed_flights") > 0).withColumn(
-        "delayed_share", F.col("delayed_flights") / F.col("flights"))
+        "delayed_share", F.try_divide("delayed_flights", "flights"))
     return ranked(out, "delayed_flights", "airport")
 
 
@@ -190,7 +190,7 @@ def airport_scorecard(flights: DataFrame) -> DataFrame:
         _count_if(F.col("Diverted") == 1).alias("diverted"),
         _count_if(F.col("ArrDelay") >= DELAY_THRESHOLD_MINUTES).alias("delayed"),
     )
-    return out.withColumn("cancel_rate", F.col("cancelled") / F.col("flights"))
+    return out.withColumn("cancel_rate", F.try_divide("cancelled", "flights"))
 
 
 def cancellation_causes(latest_lines: DataFrame) -> DataFrame:
@@ -328,6 +328,49 @@ def daily_traffic_calendar(flights: DataFrame) -> DataFrame:
     )
 
 
+def carrier_delay_scorecard(flights: DataFrame) -> DataFrame:
+    """Per carrier: flights, cancellation rate, on-time share and mean delays.
+
+    ``on_time_share`` is the share of landed flights (arrival delay known)
+    that arrived less than 15 minutes late; the mean delays are over the
+    flights where the delay is known. Most flights first.
+    """
+    landed = F.col("ArrDelay").isNotNull()
+    out = flights.groupBy(F.col("UniqueCarrier").alias("carrier")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        _count_if(F.col("Cancelled") == 1).alias("cancelled"),
+        _count_if(landed).alias("landed"),
+        _count_if(F.col("ArrDelay") < DELAY_THRESHOLD_MINUTES).alias("on_time"),
+        F.avg("ArrDelay").alias("mean_arrival_delay"),
+        F.avg("DepDelay").alias("mean_departure_delay"),
+    )
+    out = out.select(
+        "carrier", "flights", F.try_divide("cancelled", "flights").alias("cancel_rate"),
+        "landed", F.try_divide("on_time", "landed").alias("on_time_share"),
+        "mean_arrival_delay", "mean_departure_delay")
+    return ranked(out, "flights", "carrier")
+
+
+def delay_by_scheduled_hour(flights: DataFrame) -> DataFrame:
+    """Departure and arrival delay by scheduled departure hour: how delay builds over the day.
+
+    One row per hour of ``CRSDepTime`` with flights, the mean departure delay,
+    the mean arrival delay and the share of landed flights arriving 15 or
+    more minutes late. In hour order.
+    """
+    out = flights.where(F.col("CRSDepTime").isNotNull()).groupBy(
+        hour_of_day(F.col("CRSDepTime")).alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg("DepDelay").alias("mean_departure_delay"),
+        F.avg("ArrDelay").alias("mean_arrival_delay"),
+        _count_if(F.col("ArrDelay") >= DELAY_THRESHOLD_MINUTES).alias("_late"),
+        _count_if(F.col("ArrDelay").isNotNull()).alias("_landed"),
+    )
+    return out.select(
+        "hour_of_day", "flights", "mean_departure_delay", "mean_arrival_delay",
+        F.try_divide("_late", "_landed").alias("late_share")).orderBy("hour_of_day")
+
+
 def busiest_origin(flights: DataFrame) -> DataFrame:
     """One row: the origin airport with the most stored flights (ties by code)."""
     counts = flights.where(F.col("Origin").isNotNull()).groupBy(
@@ -482,3 +525,17 @@ SELECT make_date(Year, Month, DayofMonth) AS flight_date, COUNT(*) AS flights,
        COUNT(*) FILTER (WHERE Diverted = 1) AS diverted,
        COUNT(*) FILTER (WHERE ArrDelay >= 15) AS delayed
 FROM flights GROUP BY 1""")
+
+CARRIER_DELAY_SCORECARD_SQL = _over_flights("""
+SELECT UniqueCarrier AS carrier, COUNT(*) AS flights,
+       COUNT(*) FILTER (WHERE Cancelled = 1) / COUNT(*) AS cancel_rate,
+       COUNT(ArrDelay) AS landed,
+       COUNT(*) FILTER (WHERE ArrDelay < 15) / COUNT(ArrDelay) AS on_time_share,
+       AVG(ArrDelay) AS mean_arrival_delay, AVG(DepDelay) AS mean_departure_delay
+FROM flights GROUP BY 1 ORDER BY flights DESC, carrier NULLS LAST""")
+
+DELAY_BY_SCHEDULED_HOUR_SQL = _over_flights("""
+SELECT CAST((CRSDepTime // 100) % 24 AS INTEGER) AS hour_of_day, COUNT(*) AS flights,
+       AVG(DepDelay) AS mean_departure_delay, AVG(ArrDelay) AS mean_arrival_delay,
+       COUNT(*) FILTER (WHERE ArrDelay >= 15) / COUNT(ArrDelay) AS late_share
+FROM flights WHERE CRSDepTime IS NOT NULL GROUP BY 1 ORDER BY 1""")

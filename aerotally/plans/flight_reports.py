@@ -114,3 +114,11 @@ def busiest_hour_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_traffic_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_traffic_calendar(flights_from(spark, data_dir))
+
+
+def carrier_delay_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.carrier_delay_scorecard(flights_from(spark, data_dir))
+
+
+def delay_by_scheduled_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delay_by_scheduled_hour(flights_from(spark, data_dir))
