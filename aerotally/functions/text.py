@@ -42,12 +42,15 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def json_truncated_integer(doc: Column, path: str) -> Column:
     """A JSON number, or a string of an optional minus and digits, truncated toward zero.
 
-    NULL for any other value, for JSON null and for a missing field.
+    NULL for any other value, for JSON null, for a missing field and for a
+    number outside the 64-bit range.
     """
     kind = json_type(doc, path)
     as_text = F.try_variant_get(doc, path, "string")
     as_double = F.try_variant_get(doc, path, "double")
-    truncated = F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double))
+    # floor and ceil saturate at the long range, so larger numbers count as invalid.
+    truncated = F.when(F.abs(as_double) < 9.2e18, F.when(as_double >= 0, F.floor(as_double))
+                       .otherwise(F.ceil(as_double)))
     return (
         F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(doc, path, "bigint"))
         .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), truncated.cast("long"))

@@ -50,11 +50,12 @@ def test_keyed_sum_rules(spark):
         '[1, 2]',
         '{"id": "\\u00c9TAT", "tempo": 2}',
         '{"id": "Fleet/Distance", "tempo": 10}',
+        '{"id": "huge", "tempo": 1e30}',
     ]
     records = spark.createDataFrame([("f", b) for b in bodies], "export_file string, body string")
     got = {r["word"]: r["word_count"] for r in text.keyed_sum(records).collect()}
     assert got == {"fleet/distance": 10 + 20 + 12 - 3 + 10, " fleet/distance": 1, "état": 2}
-    assert text.keyed_sum_rejects(records).count() == 6
+    assert text.keyed_sum_rejects(records).count() == 7
 
 
 def test_heavy_hitters_bounds_on_skewed_items(spark):
