@@ -1,53 +1,35 @@
 """Prefix computations over a global order without moving all rows to one task.
 
 A window with no ``partitionBy`` sorts the whole table in a single task. The
-helpers here split the order into ranges of about equal size first: each row
-gets the running value inside its range from a partitioned window, plus the
-carried value of all earlier ranges, computed from one summary row per range.
+helpers here split the order into ranges of about equal size first, with a
+range partitioning: each row gets the running value inside its range from a
+partitioned window, plus the carried value of all earlier ranges, computed
+from one summary row per range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket_of(value: Column, bounds: list) -> Column:
-    """Index of the range ``value`` falls into, as a balanced comparison tree."""
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(value >= F.lit(bounds[mid - 1]), search(mid, hi)).otherwise(search(lo, mid - 1))
-    return search(0, len(bounds)).cast("int")
-
-
-def order_buckets(df: DataFrame, order: str, buckets: int = 256) -> DataFrame:
-    """Adds ``_bucket``: ranges of ``order`` holding about equal numbers of rows.
-
-    The bounds are approximate quantiles (one small row of ``buckets - 1``
-    values), so the buckets are balanced whatever the distribution.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(order, probs, 10_000).alias("b")).first()
-    bounds = sorted(set(row["b"] or [])) if row else []
-    return df.withColumn("_bucket", _bucket_of(F.col(order), bounds))
-
-
 def running_max_before(df: DataFrame, order: str, value: str, out: str,
-                       buckets: int = 256) -> DataFrame:
+                       ranges: int | None = None) -> DataFrame:
     """Adds ``out``: the max of ``value`` over all rows with a smaller ``order``.
 
-    ``order`` must be unique. NULL when no earlier row has a value.
+    ``order`` must be unique; NULL when no earlier row has a value. Rows are
+    range-partitioned on ``order`` into ``ranges`` parts (by default as many
+    as the input has splits, so a range stays the size of a split however
+    large the data), and the partition id is the range's place in the order.
     """
-    b = order_buckets(df, order, buckets)
-    within = Window.partitionBy("_bucket").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    b = b.withColumn("_within", F.max(value).over(within))
-    per_bucket = b.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
-    # One row per bucket: a bounded table, so the prefix over it is cheap.
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_carry"))
-    joined = b.join(F.broadcast(carry), "_bucket", "left")
+    n = ranges or max(df.rdd.getNumPartitions(), 1)
+    ranged = df.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id())
+    within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_within", F.max(value).over(within))
+    per_range = ranged.groupBy("_range").agg(F.max(value).alias("_rmax"))
+    # One row per range: a table of n rows, so the prefix over it is cheap.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_range.select("_range", F.max("_rmax").over(earlier).alias("_carry"))
+    joined = ranged.join(carry, "_range", "left")
     best = F.greatest(F.col("_within"), F.col("_carry"))
-    return joined.withColumn(out, best).drop("_bucket", "_within", "_carry")
+    return joined.withColumn(out, best).drop("_range", "_within", "_carry")
