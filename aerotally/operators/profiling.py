@@ -7,7 +7,7 @@ which keys merged different legs, and how late lines arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.functions.parsing import clean_text
@@ -92,9 +92,26 @@ def key_collision_audit(legs: DataFrame) -> DataFrame:
     return per_key.where(F.col("legs") >= 2).withColumn("lost_legs", F.col("legs") - 1)
 
 
+def content_fingerprint(columns: list[str]) -> Column:
+    """A SHA-256 digest of the row's text in ``columns``, missing values included.
+
+    The row is first written as JSON with fixed field names in a fixed order,
+    an encoding in which a missing value and an empty text differ, so equal
+    digests mean equal rows (up to SHA-256 collisions).
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
+
+
 def duplicate_legs_report(legs: DataFrame) -> DataFrame:
-    """Groups of raw lines with identical content in all 29 columns (NULLs equal)."""
-    groups = legs.groupBy(*RAW_COLUMNS).agg(
+    """Groups of raw lines with identical content in all 29 columns (NULLs equal).
+
+    Lines are grouped by a 32-byte fingerprint of their content rather than by
+    the 29 text columns, so the shuffle carries the fingerprint, the line's
+    number and its file instead of every raw line.
+    """
+    groups = legs.select(
+        content_fingerprint(RAW_COLUMNS).alias("_fp"), "ingest_seq", "source_file"
+    ).groupBy("_fp").agg(
         F.min("ingest_seq").alias("first_seq"),
         F.max("ingest_seq").alias("last_seq"),
         F.count(F.lit(1)).alias("copies"),

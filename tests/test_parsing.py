@@ -47,3 +47,12 @@ def test_parse_keys_sets_aside_malformed(spark):
     assert got[1][0] and got[1][1] == 304
     assert [got[i][0] for i in range(2, 8)] == [False] * 6
     assert all(got[i][1] is None for i in range(2, 8))
+
+
+def test_fingerprint_tells_missing_from_empty(spark):
+    from aerotally.operators.profiling import content_fingerprint
+
+    df = spark.createDataFrame([("a", None), ("a", ""), ("a", None), (None, "a")], "x string, y string")
+    fps = [r[0] for r in df.select(content_fingerprint(["x", "y"])).collect()]
+    assert fps[0] == fps[2]
+    assert len({fps[0], fps[1], fps[3]}) == 3
