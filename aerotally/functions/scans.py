@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerotally.sources.tables import checkpoint_root
+
 
 def running_max_before(df: DataFrame, order: str, value: str, out: str,
                        ranges: int | None = None) -> DataFrame:
@@ -22,10 +24,13 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str,
     as the input has splits, so a range stays the size of a split however
     large the data), and the partition id is the range's place in the order.
     """
+    checkpoint_root(df.sparkSession)
     n = ranges or max(df.rdd.getNumPartitions(), 1)
     ranged = df.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id())
     within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_within", F.max(value).over(within))
+    # Range bounds come from sampling; the rows are stored once so that both
+    # uses below see the same ranges (and a lost executor cannot change them).
+    ranged = ranged.withColumn("_within", F.max(value).over(within)).checkpoint()
     per_range = ranged.groupBy("_range").agg(F.max(value).alias("_rmax"))
     # One row per range: a table of n rows, so the prefix over it is cheap.
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
