@@ -105,3 +105,25 @@ def report_sizes(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return ranked(out, "rows", "report")
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+_REPORT_SQL = {
+    "top_aircraft_by_distance": reports.TOP_AIRCRAFT_BY_DISTANCE_SQL,
+    "flights_per_aircraft": reports.FLIGHTS_PER_AIRCRAFT_SQL,
+    "top_aircraft_by_departure_delay": reports.TOP_AIRCRAFT_BY_DEPARTURE_DELAY_SQL,
+    "top_aircraft_by_arrival_delay": reports.TOP_AIRCRAFT_BY_ARRIVAL_DELAY_SQL,
+    "delay_minutes_by_cause": reports.DELAY_MINUTES_BY_CAUSE_SQL,
+    "delayed_flights_by_cause": reports.DELAYED_FLIGHTS_BY_CAUSE_SQL,
+    "cancellations_by_airport": reports.CANCELLATIONS_BY_AIRPORT_SQL,
+    "diversions_by_airport": reports.DIVERSIONS_BY_AIRPORT_SQL,
+    "traffic_by_day_of_week": reports.TRAFFIC_BY_DAY_OF_WEEK_SQL,
+    "traffic_by_day_of_month": reports.TRAFFIC_BY_DAY_OF_MONTH_SQL,
+    "traffic_by_month": reports.TRAFFIC_BY_MONTH_SQL,
+    "airport_traffic_by_hour": reports.AIRPORT_TRAFFIC_BY_HOUR_SQL,
+}
+
+REPORT_SIZES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, COUNT(*) AS rows FROM ({sql})" for name, sql in _REPORT_SQL.items()
+)
