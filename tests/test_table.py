@@ -99,3 +99,20 @@ def test_range_split_layout(spark, sf0001, scratch_dir):
     got = {r["range_id"] for r in out.select("range_id").distinct().collect()}
     assert got <= set(range(n_splits + 1))
     assert out.count() == flights.count()
+
+
+def test_report_refresh_switches_versions_together(spark, sf0001, scratch_dir):
+    from aerotally.operators import report_store
+
+    flights = stored_flights(_legs(spark, sf0001))
+    root = f"{scratch_dir}/reports"
+    first = report_store.refresh_reports(spark, flights, root)
+    smaller = flights.where(F.col("Month") <= 6)
+    second = report_store.refresh_reports(spark, smaller, root)
+    assert report_store.current_version(spark, root) == second != first
+    sizes = {r["report"]: r["rows"] for r in report_store.report_sizes(spark, root).collect()}
+    assert set(sizes) == set(report_store.REPORT_NAMES)
+    months = report_store.read_report(spark, root, "traffic_by_month")
+    assert {r["month_of_year"] for r in months.collect()} <= set(range(1, 7))
+    old = spark.read.parquet(f"{root}/versions/{first}/traffic_by_month")
+    assert old.count() == 12
