@@ -127,6 +127,25 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
     )
 
 
+def aircraft_utilisation(flights: DataFrame) -> DataFrame:
+    """Per aircraft and day: legs flown, scheduled block minutes and miles.
+
+    Same aircraft rule as :func:`aircraft_rotations` (a tail number other than
+    the placeholder, flights not cancelled); one grouped aggregation.
+    """
+    legs = flights.where(
+        F.col("TailNum").isNotNull() & (F.col("TailNum") != PLACEHOLDER_TAIL)
+        & (F.col("Cancelled") != 1))
+    return legs.groupBy(
+        F.col("TailNum").alias("tail_num"),
+        F.make_date("Year", "Month", "DayofMonth").alias("flight_date"),
+    ).agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.sum(F.coalesce(F.col("CRSElapsedTime"), F.lit(0)).cast("long")).alias("block_minutes"),
+        F.sum(F.coalesce(F.col("Distance"), F.lit(0)).cast("long")).alias("miles"),
+    )
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 def _over_flights(body: str) -> str:
@@ -143,3 +162,10 @@ SELECT key, TailNum AS tail_num, make_date(Year, Month, DayofMonth) AS flight_da
 FROM flights
 WHERE TailNum IS NOT NULL AND TailNum <> '000000' AND Cancelled <> 1
 WINDOW w AS (PARTITION BY TailNum, Year, Month, DayofMonth ORDER BY CRSDepTime NULLS LAST, key)""")
+
+AIRCRAFT_UTILISATION_SQL = _over_flights("""
+SELECT TailNum AS tail_num, make_date(Year, Month, DayofMonth) AS flight_date, COUNT(*) AS legs,
+       CAST(SUM(COALESCE(CRSElapsedTime, 0)) AS BIGINT) AS block_minutes,
+       CAST(SUM(COALESCE(Distance, 0)) AS BIGINT) AS miles
+FROM flights WHERE TailNum IS NOT NULL AND TailNum <> '000000' AND Cancelled <> 1
+GROUP BY 1, 2""")

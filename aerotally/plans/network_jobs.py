@@ -25,6 +25,10 @@ def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.aircraft_rotations(flights_from(spark, data_dir))
 
 
+def aircraft_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.aircraft_utilisation(flights_from(spark, data_dir))
+
+
 def approx_top_aircraft_by_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_aircraft_by_flights(flights_from(spark, data_dir))
 
