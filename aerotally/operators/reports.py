@@ -274,6 +274,27 @@ def traffic_by_hour_at_busiest_origin(flights: DataFrame) -> DataFrame:
     return ranked(counts, "flights", "hour_of_day")
 
 
+def traffic_by_hour_and_carrier(flights: DataFrame, airport: str | None = None) -> DataFrame:
+    """Movements per carrier and hour at one airport (by default the busiest origin).
+
+    The same movement rule as :func:`airport_traffic_by_hour`, split by
+    carrier, to show which carriers make the peak. Ordered by hour, then
+    movements descending, then carrier.
+    """
+    flights = flights.select("Origin", "Dest", "DepTime", "ArrTime", "UniqueCarrier")
+    if airport is None:
+        target = F.broadcast(busiest_origin(flights).select(F.col("airport").alias("_a")))
+    else:
+        target = flights.sparkSession.createDataFrame([(airport,)], "_a string")
+    at = flights.join(target, (F.col("Origin") == F.col("_a")) | (F.col("Dest") == F.col("_a")))
+    time = F.when(F.col("Origin") == F.col("_a"), F.col("DepTime")).otherwise(F.col("ArrTime"))
+    counts = at.groupBy(
+        hour_of_day(time).alias("hour_of_day"), F.col("UniqueCarrier").alias("carrier")
+    ).agg(F.count(F.lit(1)).alias("movements"))
+    return counts.orderBy(F.asc_nulls_last("hour_of_day"), F.desc("movements"),
+                          F.asc_nulls_last("carrier"))
+
+
 def movements(flights: DataFrame) -> DataFrame:
     """Each flight as a departure movement and an arrival movement: ``airport, hour_of_day``.
 
@@ -539,3 +560,10 @@ SELECT CAST((CRSDepTime // 100) % 24 AS INTEGER) AS hour_of_day, COUNT(*) AS fli
        AVG(DepDelay) AS mean_departure_delay, AVG(ArrDelay) AS mean_arrival_delay,
        COUNT(*) FILTER (WHERE ArrDelay >= 15) / COUNT(ArrDelay) AS late_share
 FROM flights WHERE CRSDepTime IS NOT NULL GROUP BY 1 ORDER BY 1""")
+
+TRAFFIC_BY_HOUR_AND_CARRIER_SQL = _over_flights(f"""
+SELECT CAST((CASE WHEN Origin = a THEN DepTime ELSE ArrTime END // 100) % 24 AS INTEGER) AS hour_of_day,
+       UniqueCarrier AS carrier, COUNT(*) AS movements
+FROM flights, (SELECT {_BUSIEST_ORIGIN} AS a)
+WHERE Origin = a OR Dest = a
+GROUP BY 1, 2 ORDER BY hour_of_day NULLS LAST, movements DESC, carrier NULLS LAST""")

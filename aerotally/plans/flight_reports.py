@@ -122,3 +122,8 @@ def carrier_delay_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_by_scheduled_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delay_by_scheduled_hour(flights_from(spark, data_dir))
+
+
+def traffic_by_hour_and_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements per carrier and hour at the busiest origin airport."""
+    return reports.traffic_by_hour_and_carrier(flights_from(spark, data_dir))
