@@ -6,8 +6,8 @@ several orders, one after the other: hashing gives an order, of which a prefix
 of each set is kept, and within it the rarest elements come first. Documents
 that share none of these with another one are out. The others fall into cells
 of documents that are linked by shared elements, and the next order divides
-each cell further. All sets of a cell are then compared exactly, in tiles of
-bounded size that give sums for each document and not a row for each pair.
+each cell further. The sets of a cell are then compared exactly, in tiles of
+bounded size that give one row for a connected document and not one for each pair.
 
 Documents with equal sets are handled as one, so copies cost nothing.
 """
@@ -129,30 +129,72 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _compare(percent: int):
-    def tile_links(tile: pd.DataFrame) -> pd.DataFrame:
-        """For each document of two tiles: the documents it is linked with there, and one it is connected to."""
-        a, b = tile["a"].iloc[0], tile["b"].iloc[0]
-        tile = tile.sort_values(["tile", "doc"])
-        docs, copies = tile["doc"].to_numpy(), tile["copies"].to_numpy()
-        sets = [np.asarray(s) for s in tile["grams"]]
-        split = int((tile["tile"] == a).sum()) if a != b else 0
+def _compare(members: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Compares the documents of every part exactly and returns pairs (``a``, ``b``) that are connected.
+
+    ``rows`` places documents in parts (``cell``, ``turn``, ``x``, ``y``). Where a part has
+    visitors (``visits``), they are compared with the others; else all are compared with
+    all. Every linked document of a part gives one pair, with the first one it is connected to.
+    """
+    def connected(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["visits", "doc"])
+        docs, sets = part["doc"].to_numpy(), [np.asarray(s) for s in part["grams"]]
         size = np.array([len(s) for s in sets])
+        visitors = int(part["visits"].sum())
+        home = len(docs) - visitors if visitors else 0
         linked = np.zeros((len(docs), len(docs)), bool)
-        common = overlaps(sets[:split] or sets, sets[split:])
-        union = size[:split or None, None] + size[None, split:] - common
-        found = 100 * common >= percent * union
-        if a != b:
-            linked[:split, split:], linked[split:, :split] = found, found.T
-        else:
-            linked = found & ~np.eye(len(docs), dtype=bool)
+        if home or not visitors:
+            common = overlaps(sets[:home] or sets, sets[home:])
+            union = size[:home or None, None] + size[None, home:] - common
+            linked[:home or None, home:] = 100 * common >= percent * union
+            linked |= linked.T
         label, before = np.arange(len(docs)), None
         while before is None or (label != before).any():
             before = label
             label = np.minimum(label, np.where(linked, label[None, :], len(docs)).min(axis=1))
-        some = linked.any(axis=1)
-        return pd.DataFrame({"doc": docs, "centre": docs[label], "links": linked @ copies})[some]
-    return tile_links
+        return pd.DataFrame({"a": docs, "b": docs[label]})[label != np.arange(len(docs))]
+
+    return stored(members.join(rows, "doc").groupBy("cell", "turn", "x", "y").applyInPandas(
+        connected, "a long, b long"), "jaccard-links")
+
+
+def _links(members: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) that connect all linked documents of every cell.
+
+    A small cell is compared as a whole. A large one is first dealt into tiles, twice
+    and differently, which connects nearly all of a group of near copies. Two documents
+    of the largest group found so need no further look; each of the others then visits
+    all tiles of the cell. So no link is lost, and a group of near copies takes work in
+    proportion to its size.
+    """
+    tiles = F.ceil(F.count("*") / TILE).cast("int")
+    sizes = stored(cells.groupBy("cell").agg(tiles.alias("tiles")), "jaccard-cells")
+    placed = stored(cells.join(sizes, "cell").withColumn(
+        "tile", F.pmod(F.xxhash64("doc"), F.col("tiles")).cast("int")), "jaccard-tiles")
+    none = F.lit(0)
+    first = placed.select("doc", "cell", none.alias("turn"), F.col("tile").alias("x"), none.alias("y"))
+    second = placed.where("tiles > 1").select(
+        "doc", "cell", F.lit(1).alias("turn"),
+        F.pmod(F.xxhash64("doc", F.lit(1)), F.col("tiles")).cast("int").alias("x"), none.alias("y"))
+    found = _compare(members, first.union(second).withColumn("visits", F.lit(False)), percent)
+
+    large = placed.where("tiles > 1")
+    groups = stored(large.join(connected_components(found), F.col("doc") == F.col("node"), "left").select(
+        "doc", "cell", "tiles", "tile", F.coalesce("component", "doc").alias("component")), "jaccard-groups")
+    largest = groups.groupBy("cell", "component").agg(F.count("*").alias("n")).groupBy("cell").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("n"))
+    rest = stored(largest.where("all > n").select(
+        "cell", "largest", F.ceil((F.col("all") - F.col("n")) / TILE).cast("int").alias("turns")), "jaccard-rest")
+    open_cells = groups.join(rest, "cell")
+    visiting = open_cells.where("component != largest").withColumn(
+        "y", F.pmod(F.xxhash64("doc", F.lit(2)), F.col("turns")).cast("int"))
+    visitors = visiting.select(
+        "doc", "cell", F.lit(2).alias("turn"), F.explode(F.sequence(none, F.col("tiles") - 1)).alias("x"), "y", "tile"
+    ).where("x != tile").drop("tile").withColumn("visits", F.lit(True))
+    at_home = open_cells.select(
+        "doc", "cell", F.lit(2).alias("turn"), F.col("tile").alias("x"),
+        F.explode(F.sequence(none, F.col("turns") - 1)).alias("y")).withColumn("visits", F.lit(False))
+    return found.union(_compare(members, visitors.union(at_home), percent))
 
 
 def jaccard_classes(docs: DataFrame, shingle_words: int = 4, percent: int = 85, orders: int = 2) -> DataFrame:
@@ -160,10 +202,10 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 4, percent: int = 85,
 
     Returns for every document ``doc_id``, ``n_shingles`` (the size of its set),
     ``component_id`` (the smallest id reachable by links, its own included) and
-    ``n_links`` (with how many documents it is linked, copies included). Null texts
-    and texts without words have no n-grams and no links. Ids must be unique; a row
-    without an id takes no part in the join. Nothing is capped; the result is exact but for collisions of
-    64-bit hashes. The work in a cell grows with the number of links in it.
+    ``n_copies`` (how many other documents have the same set). Null texts and texts
+    without words have no n-grams and no links. Ids must be unique; a row without an
+    id takes no part in the join. Nothing is capped, and the result is exact but for
+    collisions of 64-bit hashes.
     """
     text = docs.select(F.col("doc_id").cast("long"), "text")
 
@@ -192,17 +234,18 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 4, percent: int = 85,
     cells = _cells(rows)
 
     # From here on only documents that may be linked, one of each class.
-    members = cells.join(classes.select("doc", "copies"), "doc")
-    full = text.join(members, F.col("doc_id") == F.col("doc")).select("doc", "copies", "cell", "text")
+    members = cells.join(classes.select("doc"), "doc")
+    full = text.join(members, F.col("doc_id") == F.col("doc")).select("doc", "cell", "text")
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", RUN_BYTES):
             found = shingle_sets(_texts(batch), shingle_words)
             yield pa.RecordBatch.from_pydict({
-                **{c: batch.column(c) for c in ("doc", "copies", "cell")},
+                **{c: batch.column(c) for c in ("doc", "cell")},
                 "grams": pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))})
 
-    full = stored(full.mapInArrow(whole_sets, "doc long, copies long, cell long, grams array<long>"), "jaccard-members")
+    full = stored(full.mapInArrow(whole_sets, "doc long, cell long, grams array<long>"), "jaccard-members")
+    cells = full.select("doc", "cell")
     for order in range(1, orders):
         def next_prefix(batches: Iterator[pa.RecordBatch], order: int = order) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -212,25 +255,16 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 4, percent: int = 85,
                         "grp": np.full(len(chosen), cell.as_py()), "gram": chosen.view(np.int64),
                         "doc": np.full(len(chosen), doc.as_py()), "spare": np.full(len(chosen), spare, np.int32)})
 
-        cells = _cells(full.select("doc", "cell", "grams").mapInArrow(
-            next_prefix, "grp long, gram long, doc long, spare int"))
-        full = full.drop("cell").join(cells, "doc")
-
-    counts = stored(cells.groupBy("cell").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")), "jaccard-cells")
-    tiled = full.join(counts, "cell").withColumn("tile", F.pmod(F.xxhash64("doc"), F.col("tiles")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    paired = tiled.withColumn("other", other).select(
-        "cell", "doc", "copies", "grams", "tile", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"))
-    links = stored(paired.groupBy("cell", "a", "b").applyInPandas(
-        _compare(percent), "doc long, centre long, links long"), "jaccard-links")
-
-    components = connected_components(links.select(F.col("doc").alias("a"), F.col("centre").alias("b")))
-    totals = links.groupBy("doc").agg(F.sum("links").alias("links"))
-    by_class = stored(
-        classes.join(components, F.col("doc") == F.col("node"), "left").join(totals, "doc", "left").select(
-            F.col("digest").alias("class"), F.coalesce("component", "doc").alias("component_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "jaccard-result")
+        divided = full if order == 1 else full.drop("cell").join(cells, "doc")
+        cells = stored(_cells(divided.select("doc", "cell", "grams").mapInArrow(
+            next_prefix, "grp long, gram long, doc long, spare int")), "jaccard-order")
+
+    links = _links(full.select("doc", "grams"), cells, percent)
+    components = connected_components(links)
+    by_class = stored(classes.join(components, F.col("doc") == F.col("node"), "left").select(
+        F.col("digest").alias("class"), F.coalesce("component", "doc").alias("component_id"),
+        (F.col("copies") - 1).alias("n_copies")), "jaccard-result")
     has_class = (F.col("digest") == F.col("class")) & (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     return sets.join(by_class, has_class, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        F.coalesce("n_copies", F.lit(0)).cast("long").alias("n_copies"))
