@@ -75,19 +75,20 @@ def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
     return out
 
 
-def prefix(grams: np.ndarray, order: int, percent: int) -> tuple[np.ndarray, int]:
+def prefix(grams: np.ndarray, order: int, percent: int, tenths: int) -> tuple[np.ndarray, int]:
     """The first elements of a set in one of the hash orders, and how many of them may be left out.
 
     At most ``n - ceil(percent * n / 100)`` elements of a set are missing in a linked
     one. With k more elements than that, linked sets share at least the smaller k of
-    both, so each may leave out its most frequent ones but for one.
+    both, so each may leave out its most frequent ones but for one. k is about
+    ``tenths`` (1 to 7) tenths of the set: more make a stronger filter and more rows.
     """
     n = len(grams)
     least = -(-percent * n // 100)
-    keep = min(n, n - least + n // 10 + 1)
+    keep = min(n, n - least + tenths * n // 10 + 1)
     ranks = grams * np.uint64(ORDERS[order])
     chosen = grams[np.argpartition(ranks, keep - 1)[:keep]] if keep < n else grams
-    return chosen, least // 10
+    return chosen, tenths * least // 10
 
 
 def _texts(batch: pa.RecordBatch) -> list[bytes]:
@@ -225,7 +226,7 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 4, percent: int = 85,
         for batch in slices(batches, "text", RUN_BYTES):
             for doc, grams in zip(batch.column("doc_id"), shingle_sets(_texts(batch), shingle_words)):
                 if len(grams) and doc.is_valid:
-                    chosen, spare = prefix(grams, 0, percent)
+                    chosen, spare = prefix(grams, 0, percent, 1)
                     yield pa.RecordBatch.from_pydict({
                         "gram": chosen.view(np.int64), "doc": np.full(len(chosen), doc.as_py()),
                         "spare": np.full(len(chosen), spare, np.int32)})
@@ -250,7 +251,7 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 4, percent: int = 85,
         def next_prefix(batches: Iterator[pa.RecordBatch], order: int = order) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for doc, cell, grams in zip(*(batch.column(c) for c in ("doc", "cell", "grams"))):
-                    chosen, spare = prefix(grams.values.to_numpy().view(np.uint64), order, percent)
+                    chosen, spare = prefix(grams.values.to_numpy().view(np.uint64), order, percent, 6)
                     yield pa.RecordBatch.from_pydict({
                         "grp": np.full(len(chosen), cell.as_py()), "gram": chosen.view(np.int64),
                         "doc": np.full(len(chosen), doc.as_py()), "spare": np.full(len(chosen), spare, np.int32)})
