@@ -115,6 +115,8 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
     lines = head.decode("utf-8", "replace").split("\r\n")
     if not re.fullmatch(r"WARC/1\.[01]", lines[0]):
         raise ValueError("no record header")
+    if RECORD_START.search(head, 1):
+        raise ValueError("header is cut off by another record")
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
     size = fields.get("content-length", "")
     if not re.fullmatch("[0-9]+", size):
