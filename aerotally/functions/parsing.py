@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 # with surrounding blanks.
 INT_TEXT_PATTERN = r"^\s*-?\d+(?:\.\d+)?\s*$"
 
+# The end of a text; "$" would also match before a line break at the end.
+TEXT_END = r"(?![\s\S])"
+
 # A well-formed flight key: flight number, "::", then year/month/day digits.
-KEY_PATTERN = r"^(\d+)::(\d+)/(\d+)/(\d+)$"
+KEY_PATTERN = r"^(\d+)::(\d+)/(\d+)/(\d+)" + TEXT_END
 
 # Missing-value spellings in the raw files.
 MISSING_TEXT = ("NA", "")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aerotally.functions.parsing import TEXT_END
+
 # A maximal run of characters that are not Java whitespace: space, tab, line
 # and page breaks, U+001C-U+001F and the Unicode space separators other than
 # the no-break spaces U+00A0, U+2007 and U+202F.
@@ -47,12 +49,12 @@ def json_truncated_integer(doc: Column, path: str) -> Column:
     """
     kind = json_type(doc, path)
     as_text = F.try_variant_get(doc, path, "string")
-    as_double = F.try_variant_get(doc, path, "double")
-    # floor and ceil saturate at the long range, so larger numbers count as invalid.
-    truncated = F.when(F.abs(as_double) < 9.2e18, F.when(as_double >= 0, F.floor(as_double))
-                       .otherwise(F.ceil(as_double)))
+    # A decimal is cut at its point as text, which keeps all digits of large numbers.
+    of_decimal = F.substring_index(as_text, ".", 1).try_cast("long")
+    of_double = F.try_variant_get(doc, path, "double").try_cast("long")
     return (
         F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(doc, path, "bigint"))
-        .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), truncated.cast("long"))
-        .when((kind == "STRING") & as_text.rlike(r"^-?\d+$"), as_text.try_cast("long"))
+        .when(kind.startswith("DECIMAL"), of_decimal)
+        .when(kind.isin("DOUBLE", "FLOAT"), of_double)
+        .when((kind == "STRING") & as_text.rlike(r"^-?\d+" + TEXT_END), as_text.try_cast("long"))
     )

@@ -71,6 +71,7 @@ def valid_legs(legs: DataFrame) -> DataFrame:
         "flight_date",
         "source_file",
         "CancellationCode",
+        *[parse_int(c).alias(f"{c}_or_missing") for c in ("Cancelled", "Diverted")],
     )
 
 
@@ -95,7 +96,9 @@ def latest_per_key(df: DataFrame, key: str | list[str] = "key", order: str = "se
 
 def stored_flights(legs: DataFrame) -> DataFrame:
     """The keyed flight table computed from raw lines: one row per key."""
-    return latest_per_key(valid_legs(legs)).select(*STORED_COLUMNS)
+    # The parts of the key are named with it, so that filters on them reach the raw lines.
+    parts = ["key", "FlightNum", "Year", "Month", "DayofMonth"]
+    return latest_per_key(valid_legs(legs), parts).select(*STORED_COLUMNS)
 
 
 def ingest_rejects(legs: DataFrame) -> DataFrame:
@@ -148,7 +151,8 @@ SELECT CAST(_n AS VARCHAR) || '::' || CAST(_y AS VARCHAR) || '/' || CAST(_m AS V
          || '/' || CAST(_d AS VARCHAR) AS key,
        _n AS FlightNum, _y AS Year, _m AS Month, _d AS DayofMonth,
        {', '.join(_duck_typed(c) for c in STORED_COLUMNS if c in INT_COLUMNS + TEXT_COLUMNS)},
-       ingest_seq AS seq, flight_date, source_file, CancellationCode
+       ingest_seq AS seq, flight_date, source_file, CancellationCode,
+       {', '.join(f"{_duck_int(c)} AS {c}_or_missing" for c in ("Cancelled", "Diverted"))}
 FROM ({PARSED_LEGS_SQL})
 WHERE reason IS NULL
 """

@@ -9,6 +9,8 @@ folder, which keeps the lineage short and survives lost executors.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,21 +30,20 @@ def routes(flights: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("flights"))
 
 
-def hops_from(flights: DataFrame, source: str, max_hops: int = 1000) -> DataFrame:
+def hops_from(flights: DataFrame, source: str) -> DataFrame:
     """``airport, hops, via``: fewest routes from ``source`` to every reachable airport.
 
     Breadth-first, one level per iteration: the frontier is joined to the
     routes, airports already reached are removed with an anti join, and
-    ``via`` is the smallest predecessor code on the frontier.
+    ``via`` is the smallest predecessor code on the frontier. The source itself
+    has 0 hops, whether or not a flight leaves it.
     """
     spark = flights.sparkSession
     checkpoint_root(spark)
     edges = routes(flights).select("src", "dst").checkpoint()
     visited = spark.createDataFrame([(source, 0, None)], "airport string, hops int, via string")
-    if edges.where((F.col("src") == source) | (F.col("dst") == source)).limit(1).count() == 0:
-        return visited.limit(0)
     frontier = visited.select("airport")
-    for level in range(1, max_hops + 1):
+    for level in count(1):
         reached = frontier.join(edges, frontier.airport == edges.src).groupBy(
             F.col("dst").alias("airport")).agg(F.min("src").alias("via"))
         new = reached.join(visited.select("airport"), "airport", "left_anti").checkpoint()
@@ -55,7 +56,7 @@ def hops_from(flights: DataFrame, source: str, max_hops: int = 1000) -> DataFram
 
 
 def pagerank(flights: DataFrame, damping: float = DAMPING, tolerance: float = 1e-11,
-             max_rounds: int = 100, steps_per_round: int = 16) -> DataFrame:
+             steps_per_round: int = 16) -> DataFrame:
     """``airport, rank``: stationary PageRank of the route network, weighted by flights.
 
     Airports without outgoing flights spread their rank evenly over all
@@ -88,7 +89,7 @@ def pagerank(flights: DataFrame, damping: float = DAMPING, tolerance: float = 1e
             "airport", (base + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
 
     x = nodes.withColumn("rank", F.lit(1.0 / n))
-    for _ in range(max_rounds):
+    while True:  # damping below 1 shrinks the change in every step
         for _ in range(steps_per_round - 1):
             x = step(x)
         last = step(x).join(x.select("airport", F.col("rank").alias("old")), "airport").checkpoint()

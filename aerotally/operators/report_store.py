@@ -66,9 +66,7 @@ def refresh_reports(spark: SparkSession, flights: DataFrame, root: str) -> str:
     """Writes all reports as a new version and commits it; returns the version name."""
     version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     for name, build in endpoint_reports(flights).items():
-        # Written one partition per report: each is small (at most one row per
-        # aircraft, airport or calendar unit) and keeps its order in the file.
-        build().coalesce(1).write.parquet(f"{root}/versions/{version}/{name}")
+        build().write.parquet(f"{root}/versions/{version}/{name}")
     fs, marker = _fs(spark, f"{root}/_commits/{version}")
     fs.create(marker, False).close()
     return version

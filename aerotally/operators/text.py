@@ -61,7 +61,10 @@ def parsed_time_records(records: DataFrame, column: str = "body") -> DataFrame:
     A record is valid when its body is a JSON object with a string ``id`` and
     a ``tempo`` that is a number or a string of an optional minus and digits.
     """
-    doc = F.try_parse_json(F.col(column))
+    # Parsed as the only element of an array, as text after an object is ignored otherwise.
+    array = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("]")))
+    alone = F.try_variant_get(array, "$[1]", "variant").isNull()
+    doc = F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
     is_object = F.schema_of_variant(doc).startswith("OBJECT")
     id_is_text = F.schema_of_variant(F.try_variant_get(doc, "$.id", "variant")) == "STRING"
     word = F.lower(F.try_variant_get(doc, "$.id", "string"))
