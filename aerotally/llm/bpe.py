@@ -28,8 +28,9 @@ from aerotally.llm.common import slices
 # Marks the end of a word; it is part of the last character's symbol.
 END = "\0"
 RUN_BYTES = 2_000_000
-# Words whose encoding a task remembers; the memory is emptied when full.
+# Pieces of text whose encoding a task remembers, and the longest of them in bytes; the memory is emptied when full.
 REMEMBERED = 600_000
+LONGEST_REMEMBERED = 48
 # The words of a text; all else is dropped.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 SPACES = regex.compile(r"\p{White_Space}+")
@@ -141,29 +142,42 @@ class Tokenizer:
         self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
         names = map(regex.escape, sorted(self.special, key=len, reverse=True))
         self.special_names = regex.compile(f"({'|'.join(names)})") if self.special else None
+        self.pieces: dict[bytes, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; names of special tokens in it become these tokens."""
         out: list[bytes] = []
-        known = self.words
         for part in self.special_names.split(text) if self.special_names else [text]:
             if part in self.special:
                 out.append(np.int32(self.special[part]).tobytes())
                 continue
             if not part.isascii():
                 part = SPACES.sub(" ", unicodedata.normalize("NFC", part)).replace("Σ", "σ")
-            words = WORD.findall(part.lower())
-            new = {w for w in words if w not in known}
-            if len(known) + len(new) > REMEMBERED:
+            # Bytes are split at the six ASCII white-space characters only, and no word holds one.
+            pieces = part.lower().encode("utf-8").split()
+            known = self.pieces
+            if len(known) > REMEMBERED:
                 known.clear()
-                new = set(words)
-            for word in new:
-                letters = word.encode("utf-8").decode("latin-1").translate(LETTERS)
-                known[word] = self.automaton.encode(letters)
-            out += map(known.__getitem__, words)
+            for piece in pieces:
+                ids = known.get(piece)
+                if ids is None:
+                    ids = b"".join(map(self._word, WORD.findall(piece.decode("utf-8"))))
+                    if len(piece) <= LONGEST_REMEMBERED:
+                        known[piece] = ids
+                out.append(ids)
         return np.frombuffer(b"".join(out), np.int32)
 
+    def _word(self, word: str) -> bytes:
+        ids = self.words.get(word)
+        if ids is None:
+            if len(self.words) >= REMEMBERED:
+                self.words.clear()
+            ids = self.automaton.encode(word.encode("utf-8").decode("latin-1").translate(LETTERS))
+            if len(word) <= LONGEST_REMEMBERED:
+                self.words[word] = ids
+        return ids
+
     def decode(self, ids: list[int]) -> str:
         """The labels of the ids, joined by blanks, as the file names no other way to decode."""
         return " ".join(map(self.labels.__getitem__, ids))
