@@ -1,95 +1,28 @@
-"""Frequent items in one pass with bounded memory (mergeable Misra-Gries summaries).
-
-Each partition counts its items in batches and, whenever it holds more than
-``2k`` counters, subtracts the (k+1)-th largest count from all of them and
-drops those that reach zero. Only the at most ``k`` surviving counters of each
-partition are shuffled. The partition summaries are added per item and
-reduced to ``k`` counters once more.
-
-Every subtraction of ``c`` removes at least ``(k+1)c`` from the total mass, so
-the total subtracted, ``delta``, is at most ``N/(k+1)`` for ``N`` items, and
-every item's kept count is within ``delta`` below its true count. Reporting
-``kept + delta`` therefore never undercounts and overcounts by at most
-``N/(k+1)``; and fewer than ``1/s`` items can have ``kept > sN - delta``,
-a set that contains every item with a true count above ``sN``.
-"""
+"""Frequent items in one pass with bounded memory, from Spark's frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.sources.tables import checkpoint_root
-
-_SUMMARY_SCHEMA = "item string, kept long, n long, delta long"
-
-
-def _partition_summary(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        n = 0
-        delta = 0
-
-        def reduce(s: pd.Series) -> tuple[pd.Series, int]:
-            if len(s) <= k:
-                return s, 0
-            cut = int(s.nlargest(k + 1).iloc[-1])
-            s = s - cut
-            return s[s > 0], cut
-
-        for batch in batches:
-            items = batch["item"]
-            n += len(items)
-            counts = counts.add(items.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 2 * k:
-                counts, cut = reduce(counts)
-                delta += cut
-        counts, cut = reduce(counts)
-        delta += cut
-        out = pd.DataFrame({"item": counts.index.astype(object), "kept": counts.values,
-                            "n": 0, "delta": 0})
-        totals = pd.DataFrame({"item": [None], "kept": [0], "n": [n], "delta": [delta]})
-        yield pd.concat([out, totals], ignore_index=True)
-
-    return summarise
-
-
-def frequent_items(items: DataFrame, k: int) -> tuple[DataFrame, int, int]:
-    """``(summary, N, delta)``: at most ``k`` items with kept counts, plus the error bound.
-
-    ``items`` has one non-null string column ``item``. The per-partition
-    summaries are checkpointed to the shared checkpoint folder, so the data
-    is read once however the summary is used afterwards.
-    """
-    checkpoint_root(items.sparkSession)
-    partial = items.select(F.col("item").cast("string")).mapInPandas(
-        _partition_summary(k), _SUMMARY_SCHEMA).checkpoint(eager=True)
-    totals = partial.agg(F.sum("n").alias("n"), F.sum("delta").alias("delta")).first()
-    n = int(totals["n"] or 0)
-    delta = int(totals["delta"] or 0)
-    merged = partial.where(F.col("item").isNotNull()).groupBy("item").agg(
-        F.sum("kept").alias("kept"))
-    # The (k+1)-th largest merged count; a bounded top-(k+1), one value back.
-    top = merged.orderBy(F.desc("kept")).limit(k + 1).collect()
-    cut = int(top[k]["kept"]) if len(top) > k else 0
-    summary = merged.select("item", (F.col("kept") - cut).alias("kept")).where(F.col("kept") > 0)
-    return summary, n, delta + cut
-
 
 def heavy_hitters(items: DataFrame, support: float, error: float) -> DataFrame:
-    """``item, approx_count`` for every item that may occur more than ``support * N`` times.
+    """``item, approx_count`` for every item that occurs more than ``support * N`` times.
 
-    ``approx_count`` is at least the true count and at most true count +
-    ``error * N``. Fewer than ``1/support`` rows come back, largest first.
+    ``items`` has one non-null string column ``item``. ``approx_count`` is at
+    least the true count and at most ``error * N`` above it. At most
+    ``1/support`` rows come back, largest first.
     """
     if not 0 < error <= support < 1:
         raise ValueError("need 0 < error <= support < 1")
-    k = max(math.ceil(1 / error), math.ceil(1 / support))
-    summary, n, delta = frequent_items(items, k)
-    out = summary.where(F.col("kept") > support * n - delta).select(
-        "item", (F.col("kept") + F.lit(delta)).alias("approx_count"))
-    return out.orderBy(F.desc("approx_count"), F.asc("item"))
+    # A sketch with room for m items errs by at most 3.5 N / m. It reports items whose
+    # sure count is above that error, so the error must stay below half the support.
+    tracked = math.ceil(3.5 / min(error, support / 2))
+    found = items.agg(
+        F.count("item").alias("n"),
+        F.call_function("approx_top_k", F.col("item"), F.lit(math.ceil(1 / support)), F.lit(tracked)).alias("top"))
+    return found.select("n", F.inline("top").alias("item", "approx_count")).where(
+        F.col("approx_count") > support * F.col("n")).select("item", "approx_count").orderBy(
+        F.desc("approx_count"), F.asc("item"))

@@ -9,32 +9,53 @@ from one summary row per range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.sources.tables import checkpoint_root
 
 
+def _ranged(df: DataFrame, order: list[str], total: Column, last: int,
+            ranges: int | None) -> DataFrame:
+    """Adds ``_range`` and ``_within``: ``total`` over the rows of the range up to row ``last``.
+
+    Rows are range-partitioned on ``order`` into ``ranges`` parts (by default
+    as many as the input has splits, so a range stays the size of a split
+    however large the data), and the partition id is the range's place in the order.
+    """
+    checkpoint_root(df.sparkSession)
+    n = ranges or max(df.rdd.getNumPartitions(), 1)
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    # Range bounds come from sampling; the rows are stored once so that all
+    # later uses see the same ranges (and a lost executor cannot change them).
+    return ranged.withColumn("_within", total.over(within)).checkpoint()
+
+
 def running_max_before(df: DataFrame, order: str, value: str, out: str,
                        ranges: int | None = None) -> DataFrame:
     """Adds ``out``: the max of ``value`` over all rows with a smaller ``order``.
 
-    ``order`` must be unique; NULL when no earlier row has a value. Rows are
-    range-partitioned on ``order`` into ``ranges`` parts (by default as many
-    as the input has splits, so a range stays the size of a split however
-    large the data), and the partition id is the range's place in the order.
+    ``order`` must be unique; NULL when no earlier row has a value.
     """
-    checkpoint_root(df.sparkSession)
-    n = ranges or max(df.rdd.getNumPartitions(), 1)
-    ranged = df.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id())
-    within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    # Range bounds come from sampling; the rows are stored once so that both
-    # uses below see the same ranges (and a lost executor cannot change them).
-    ranged = ranged.withColumn("_within", F.max(value).over(within)).checkpoint()
-    per_range = ranged.groupBy("_range").agg(F.max(value).alias("_rmax"))
+    ranged = _ranged(df, [order], F.max(value), -1, ranges)
     # One row per range: a table of n rows, so the prefix over it is cheap.
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_range.select("_range", F.max("_rmax").over(earlier).alias("_carry"))
-    joined = ranged.join(carry, "_range", "left")
+    carry = ranged.groupBy("_range").agg(F.max(value).alias("_total")).select(
+        "_range", F.max("_total").over(earlier).alias("_carry"))
     best = F.greatest(F.col("_within"), F.col("_carry"))
-    return joined.withColumn(out, best).drop("_range", "_within", "_carry")
+    return ranged.join(carry, "_range", "left").withColumn(out, best).drop("_range", "_within", "_carry")
+
+
+def running_sum(df: DataFrame, order: list[str], value: str, out: str,
+                ranges: int | None = None) -> DataFrame:
+    """Adds ``out``: the sum of ``value`` over all rows up to and including this one.
+
+    Rows that tie in ``order`` should have the value 0 or be interchangeable.
+    """
+    ranged = _ranged(df, order, F.sum(value), 0, ranges)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ranged.groupBy("_range").agg(F.sum(value).alias("_total")).select(
+        "_range", F.sum("_total").over(earlier).alias("_carry"))
+    total = F.col("_within") + F.coalesce("_carry", F.lit(0))
+    return ranged.join(carry, "_range", "left").withColumn(out, total).drop("_range", "_within", "_carry")

@@ -13,8 +13,8 @@ def approx_top_aircraft_by_flights(flights: DataFrame, support: float = 1 / 100,
                                    error: float = 1 / 1000) -> DataFrame:
     """The most active aircraft from one pass with bounded memory.
 
-    Every aircraft with more than ``support`` of all flights appears, fewer
-    than ``1/support`` rows come back, and ``approx_flights`` is at most
+    Every aircraft with more than ``support`` of all flights appears, at most
+    ``1/support`` rows come back, and ``approx_flights`` is at most
     ``error`` of all flights above the true count (never below it).
     """
     items = flights.select(tail_group().alias("item"))
@@ -26,7 +26,7 @@ def approx_distinct_aircraft_per_airport(flights: DataFrame, rsd: float = 0.01)
     """Distinct tail numbers per departure airport from HyperLogLog++ sketches.
 
     With a relative standard deviation of 1%, an error above 5% is a
-    five-sigma event; small counts are exact in the sketch's sparse form.
+    five-sigma event.
     """
     return flights.where(F.col("Origin").isNotNull()).groupBy(
         F.col("Origin").alias("airport")).agg(

@@ -114,3 +114,20 @@ def test_report_refresh_switches_versions_together(spark, sf0001, scratch_dir):
     assert {r["month_of_year"] for r in months.collect()} <= set(range(1, 7))
     old = spark.read.parquet(f"{root}/versions/{first}/traffic_by_month")
     assert old.count() == 12
+
+
+def test_range_ids_with_many_split_points(spark):
+    flights = spark.createDataFrame([(f"{i:05d}",) for i in range(0, 12_000, 7)], "key string")
+    splits = spark.createDataFrame([(f"{i:05d}",) for i in range(1, 10_001, 2)] + [(None,)], "split_key string")
+    got = {r["key"]: r["range_id"] for r in flight_table.range_ids(flights, splits).collect()}
+    assert got == {f"{i:05d}": min((i + 1) // 2, 5000) for i in range(0, 12_000, 7)}
+
+
+def test_quarantine_keeps_rejects_of_earlier_loads(spark, scratch_dir):
+    path = f"{scratch_dir}/quarantine"
+    first = spark.createDataFrame([(1, "a.csv", "bad"), (2, "b.csv", "bad")], flight_table.REJECTS_SCHEMA)
+    later = spark.createDataFrame([(1, "a.csv", "bad"), (7, "a.csv", "bad")], flight_table.REJECTS_SCHEMA)
+    for rejects in (first, later, later):
+        flight_table.write_quarantine(rejects, path)
+    held = flight_table.read_quarantine(spark, path).select("ingest_seq", "source_file").collect()
+    assert sorted(map(tuple, held)) == [(1, "a.csv"), (2, "b.csv"), (7, "a.csv")]

@@ -72,6 +72,10 @@ def test_heavy_hitters_bounds_on_skewed_items(spark):
     assert len(got) < 200
     assert all(x in got for x, c in exact.items() if c > n / 200)
     assert all(exact[x] <= a <= exact[x] + n / 2000 for x, a in got.items())
+    # Far more distinct items than the sketch has room for.
+    got = {r["item"]: r["approx_count"] for r in heavy_hitters(df, 1 / 10, 1 / 20).collect()}
+    assert "hot" in got and len(got) < 10
+    assert all(exact[x] <= a <= exact[x] + n / 20 for x, a in got.items())
 
 
 def _runs(spark, docs):
