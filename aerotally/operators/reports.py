@@ -349,6 +349,48 @@ def daily_traffic_calendar(flights: DataFrame) -> DataFrame:
     )
 
 
+def airport_disruption_days(flights: DataFrame, days: int = 28) -> DataFrame:
+    """Disrupted flights per destination and day against the rate of the ``days`` days before.
+
+    A flight is disrupted when it was cancelled, diverted or late. The days
+    furthest above expectation come first; days without a baseline come last.
+    Only one row per airport and day reaches the window.
+    """
+    disrupted = (F.col("Cancelled") == 1) | (F.col("Diverted") == 1) | (F.col("ArrDelay") >= DELAY_THRESHOLD_MINUTES)
+    daily = flights.groupBy(
+        F.col("Dest").alias("airport"), F.make_date("Year", "Month", "DayofMonth").alias("flight_date")
+    ).agg(F.count(F.lit(1)).alias("flights"), _count_if(disrupted).alias("disrupted"))
+    before = Window.partitionBy("airport").orderBy(F.unix_date("flight_date")).rangeBetween(-days, -1)
+    none = F.lit(0).cast("long")
+    return daily.select(
+        "*", F.coalesce(F.sum("flights").over(before), none).alias("baseline_flights"),
+        F.coalesce(F.sum("disrupted").over(before), none).alias("baseline_disrupted"),
+    ).withColumn(
+        "expected", F.when(F.col("baseline_flights") > 0, F.try_divide(
+            F.col("flights") * F.col("baseline_disrupted"), F.col("baseline_flights")).cast("double"))
+    ).orderBy(F.desc_nulls_last(F.col("disrupted") - F.col("expected")), "airport", "flight_date")
+
+
+def traffic_answers(flights: DataFrame) -> DataFrame:
+    """The traffic reports by month, year and airport for every argument they can be asked for.
+
+    ``report, argument, bucket, flights``, in one aggregation: every flight counts
+    for its month, its year and each of its airports.
+    """
+    def row(report: str, argument: str, bucket: Column) -> Column:
+        return F.struct(F.lit(report).alias("report"), F.col(argument).cast("string").alias("argument"),
+                        bucket.cast("int").alias("bucket"))
+
+    arrival = F.when(~F.col("Dest").eqNullSafe(F.col("Origin")),
+                     row("airport_traffic_by_hour", "Dest", hour_of_day(F.col("ArrTime"))))
+    rows = F.array(
+        row("traffic_by_day_of_month", "Month", F.col("DayofMonth")),
+        row("traffic_by_month", "Year", F.col("Month")),
+        row("airport_traffic_by_hour", "Origin", hour_of_day(F.col("DepTime"))), arrival)
+    return flights.select(F.inline(rows)).where("argument is not null").groupBy(
+        "report", "argument", "bucket").agg(F.count(F.lit(1)).alias("flights"))
+
+
 def carrier_delay_scorecard(flights: DataFrame) -> DataFrame:
     """Per carrier: flights, cancellation rate, on-time share and mean delays.
 
@@ -547,6 +589,33 @@ SELECT make_date(Year, Month, DayofMonth) AS flight_date, COUNT(*) AS flights,
        COUNT(*) FILTER (WHERE ArrDelay >= 15) AS delayed
 FROM flights GROUP BY 1""")
 
+AIRPORT_DISRUPTION_DAYS_SQL = _over_flights("""
+, daily AS (
+  SELECT Dest AS airport, make_date(Year, Month, DayofMonth) AS flight_date, COUNT(*) AS flights,
+         COUNT(*) FILTER (WHERE Cancelled = 1 OR Diverted = 1 OR ArrDelay >= 15) AS disrupted
+  FROM flights GROUP BY 1, 2)
+SELECT d.airport, d.flight_date, d.flights, d.disrupted,
+       CAST(COALESCE(SUM(b.flights), 0) AS BIGINT) AS baseline_flights,
+       CAST(COALESCE(SUM(b.disrupted), 0) AS BIGINT) AS baseline_disrupted,
+       CASE WHEN SUM(b.flights) > 0 THEN d.flights * SUM(b.disrupted) / SUM(b.flights) END AS expected
+FROM daily d LEFT JOIN daily b ON d.airport IS NOT DISTINCT FROM b.airport
+  AND b.flight_date BETWEEN d.flight_date - 28 AND d.flight_date - 1
+GROUP BY d.airport, d.flight_date, d.flights, d.disrupted""")
+
+_HOUR = "CASE WHEN {0} IS NOT NULL THEN ({0} // 100) % 24 END"
+
+TRAFFIC_ANSWERS_SQL = _over_flights(f"""
+SELECT 'traffic_by_day_of_month' AS report, CAST(Month AS VARCHAR) AS argument, DayofMonth AS bucket,
+       COUNT(*) AS flights FROM flights GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'traffic_by_month', CAST(Year AS VARCHAR), Month, COUNT(*) FROM flights GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'airport_traffic_by_hour', airport, bucket, COUNT(*) FROM (
+  SELECT Origin AS airport, {_HOUR.format('DepTime')} AS bucket FROM flights
+  UNION ALL
+  SELECT Dest, {_HOUR.format('ArrTime')} FROM flights WHERE Dest IS DISTINCT FROM Origin)
+WHERE airport IS NOT NULL GROUP BY 1, 2, 3""")
+
 CARRIER_DELAY_SCORECARD_SQL = _over_flights("""
 SELECT UniqueCarrier AS carrier, COUNT(*) AS flights,
        COUNT(*) FILTER (WHERE Cancelled = 1) / COUNT(*) AS cancel_rate,

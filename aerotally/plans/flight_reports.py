@@ -116,6 +116,10 @@ def daily_traffic_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_traffic_calendar(flights_from(spark, data_dir))
 
 
+def airport_disruption_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.airport_disruption_days(flights_from(spark, data_dir))
+
+
 def carrier_delay_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.carrier_delay_scorecard(flights_from(spark, data_dir))
 
