@@ -7,10 +7,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerotally.operators import lookups, reports
 from aerotally.plans import (
     flight_reports, ingest_jobs, latency_jobs, lookup_jobs, model_jobs, network_jobs, text_jobs,
 )
 
+# Arguments that a report over the stored flight table can take, with their types.
+REPORT_ARGUMENTS = {"month": int, "year": int, "airport": str, "flight_num": str, "date": str,
+                    "from_date": str, "to_date": str, "key": str, "k": int}
+
 _MODULES = (flight_reports, ingest_jobs, lookup_jobs, text_jobs, latency_jobs, network_jobs,
             model_jobs)
 
@@ -25,3 +30,26 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
                 found[name] = fn
     return found
+
+
+def table_reports() -> dict[str, Callable[..., DataFrame]]:
+    """Every report and lookup over stored flights whose other parameters are all REPORT_ARGUMENTS."""
+    found = {}
+    for module in (reports, lookups):
+        for name, fn in vars(module).items():
+            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+                continue
+            first, *others = inspect.signature(fn).parameters
+            if first == "flights" and set(others) <= set(REPORT_ARGUMENTS):
+                found[name] = fn
+    return found
+
+
+def table_report(name: str, flights: DataFrame, arguments: dict[str, object]) -> DataFrame:
+    """Runs one of :func:`table_reports`; a missing or unknown argument is a ValueError."""
+    report = table_reports()[name]
+    try:
+        inspect.signature(report).bind(flights, **arguments)
+    except TypeError as error:
+        raise ValueError(f"{name}: {error}") from None
+    return report(flights, **arguments)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from aerotally.__main__ import main
+from aerotally.operators import flight_table
+from aerotally.operators.ingest import stored_flights
 from aerotally.plans import jobs
+from aerotally.sources.tables import read_table
 
 
 def test_jobs_are_gathered():
@@ -17,3 +22,23 @@ def test_list_and_run(capsys, spark, sf0001, scratch_dir):
     assert "flights_per_aircraft" in capsys.readouterr().out
     assert main(["traffic_by_month", sf0001, "--output", f"{scratch_dir}/out"]) == 0
     assert spark.read.parquet(f"{scratch_dir}/out").count() == 12
+
+
+def test_reports_on_a_stored_table_take_arguments(spark, sf0001, scratch_dir):
+    table = f"{scratch_dir}/flights"
+    flights = stored_flights(read_table(spark, sf0001, "flight_legs"))
+    flight_table.upsert_flights(spark, flights, table)
+    one = flights.orderBy("key").first()
+    out = f"{scratch_dir}/month"
+    assert main(["traffic_by_day_of_month", "--table", table, "--month", str(one["Month"]), "--output", out]) == 0
+    total = spark.read.parquet(out).agg({"flights": "sum"}).first()[0]
+    assert total == flights.where(flights["Month"] == one["Month"]).count()
+    out = f"{scratch_dir}/flight"
+    date = f"{one['Year']}/{one['Month']}/{one['DayofMonth']}"
+    assert main(["flight_by_number_and_date", "--table", table, "--flight-num", str(one["FlightNum"]),
+                 "--date", date, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 1
+    for wrong in (["airport_traffic_by_hour"], ["traffic_by_day_of_month", "--month", "13"],
+                  ["traffic_by_month", "--airport", "ORD"]):
+        with pytest.raises(SystemExit):
+            main([wrong[0], "--table", table, *wrong[1:]])
