@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerotally.llm import components, jaccard_join, knn, line_dedup, warc
+from aerotally.llm.common import stored
 from tests.llm.conftest import words
 
 
@@ -63,6 +64,16 @@ def test_components(spark):
     assert got == {**dict.fromkeys(range(10, 41), 10), **dict.fromkeys([*range(50, 60), 99], 50), 3: 2, 2: 2}
 
 
+def test_components_of_a_long_chain(spark, monkeypatch):
+    """Ids that rise along a chain, as versions of one document do, take few steps."""
+    steps = []
+    monkeypatch.setattr(components, "stored", lambda df, job: steps.append(job) or stored(df, job))
+    chain = spark.range(2000).selectExpr("id as a", "id + 1 as b")
+    got = components.connected_components(chain)
+    assert got.where("component = 0").count() == got.count() == 2001
+    assert len(steps) < 80
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.integers(-1000, 1000, (900, 8))
