@@ -2,34 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.common import stored
 
 
+def _roots(parents: DataFrame) -> DataFrame:
+    """``a`` and ``parent`` with every parent replaced by the end of its chain of parents.
+
+    Each pass doubles the distance that a node looks ahead, so a chain of a million
+    nodes takes about twenty passes.
+    """
+    while True:
+        ahead = parents.select(F.col("a").alias("p"), F.col("parent").alias("next"))
+        jumped = stored(parents.join(ahead, F.col("parent") == F.col("p")).select(
+            "a", F.col("next").alias("parent"), (F.col("next") != F.col("parent")).alias("moved")), "components")
+        parents = jumped.drop("moved")
+        if not jumped.where("moved").take(1):
+            return parents
+
+
 def connected_components(pairs: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest id reachable) for all nodes of ``a``, ``b`` pairs.
 
-    In every step each node is merged into the first of its neighbours and itself, in an
-    order drawn anew by hashing, and the pairs shrink to those between merged nodes, until
-    none is left. A long chain loses a good part of its nodes in every step, however its
-    ids are arranged. Labels and pairs stay in tables; the driver only sees whether pairs
-    are left.
+    In every step each node points to its smallest neighbour and is merged into the node
+    where these pointers end. That at least halves the nodes of each component, and the
+    pairs shrink to those between merged nodes, until none is left. Labels and pairs stay
+    in tables; the driver only sees whether anything is left to do.
     """
     def one_way(df: DataFrame) -> DataFrame:
         return df.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    def place(node: str, step: int) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(step)).alias("at"), F.col(node).alias("id"))
-
     left = stored(one_way(pairs), "components")
-    labels, step = None, 0
+    labels = None
     while left.take(1):
         both = left.union(left.select("b", "a"))
         # Tables rather than plans are joined, so that Spark can split a node with very many neighbours.
-        parents = stored(both.groupBy("a").agg(F.min(place("b", step)).alias("first")).select(
-            "a", F.least("first", place("a", step))["id"].alias("parent")), "components")
+        parents = _roots(stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("parent")), "components"))
         if labels is None:
             labels = parents.select(F.col("a").alias("node"), F.col("parent").alias("component"))
         else:
@@ -41,8 +51,5 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         left = stored(one_way(
             left.join(low, F.col("a") == F.col("k")).join(high, F.col("b") == F.col("m")).select(
                 F.col("low").alias("a"), F.col("high").alias("b"))), "components")
-        step += 1
-    if labels is None:
-        return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
-    smallest = stored(labels.groupBy("component").agg(F.min("node").alias("smallest")), "components")
-    return stored(labels.join(smallest, "component").select("node", F.col("smallest").alias("component")), "components")
+    return labels if labels is not None else pairs.select(
+        F.col("a").alias("node"), F.col("b").alias("component")).limit(0)

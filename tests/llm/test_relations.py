@@ -71,7 +71,7 @@ def test_components_of_a_long_chain(spark, monkeypatch):
     chain = spark.range(2000).selectExpr("id as a", "id + 1 as b")
     got = components.connected_components(chain)
     assert got.where("component = 0").count() == got.count() == 2001
-    assert len(steps) < 80
+    assert len(steps) < 20
 
 
 def test_top_k_matches_brute_force(spark):
