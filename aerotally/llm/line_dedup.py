@@ -1,20 +1,20 @@
-"""Removing passages that documents share, line by line, by pairwise alignment.
-
-Equal runs of lines show which documents overlap. Each document is aligned only
-with the first documents that hold its runs, so a passage in any number of
-documents gives one pair for each of them. The alignment is a patience diff:
-lines that occur once on both sides are matched in order, and what lies between
-them is aligned in the same way. Common blocks are deleted from the later
-document; the first document with a passage always keeps it.
+"""Removing passages that documents share, wherever in their lines they start and end.
+
+A passage is shared when so many words in a row are equal. Every run of that
+many words has a number, and the first document that holds a run keeps it;
+all later ones lose it, however often they repeat it. To number only runs that
+can be shared, each run also has a mark, the smallest number among the half as
+long runs inside it: equal runs have equal marks, and neighbouring runs mostly
+share theirs, so there are few marks to compare first.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
+import re
 from collections.abc import Iterator
-from hashlib import blake2b
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,157 +22,127 @@ from pyspark.sql import functions as F
 from aerotally.llm.common import slices, stored
 
 RUN_BYTES = 8_000_000
-
-
-def _number(data: bytes) -> int:
-    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
-
-
-def line_runs(hashes: list[int], words: list[int], min_words: int) -> set[int]:
-    """One number for every shortest run of lines with at least ``min_words`` words.
-
-    Two documents that share a block of so many words share such a run.
-    """
-    found, end, held = set(), 0, 0
-    for start in range(len(hashes)):
-        while held < min_words and end < len(hashes):
-            held += words[end]
-            end += 1
-        if held < min_words:
-            break
-        if words[start]:  # a run that starts with a blank line holds a shorter one
-            found.add(_number(b"".join(h.to_bytes(8, "little", signed=True) for h in hashes[start:end])))
-        held -= words[start]
-    return found
-
-
-def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest selection of (i, j), sorted by i, whose j rise as well."""
-    tops: list[int] = []
-    at: list[int] = []
-    before: list[int] = []
-    for n, (_, j) in enumerate(pairs):
-        k = bisect_left(tops, j)
-        if k == len(tops):
-            tops.append(j)
-            at.append(n)
-        else:
-            tops[k], at[k] = j, n
-        before.append(at[k - 1] if k else -1)
-    out, n = [], at[-1] if at else -1
-    while n >= 0:
-        out.append(pairs[n])
-        n = before[n]
-    return out[::-1]
-
-
-def patience(a: list[int | None], b: list[int | None]) -> list[tuple[int, int]]:
-    """Matched places (i, j) of equal lines, rising on both sides; None matches nothing."""
-    matched, ranges = [], [(0, len(a), 0, len(b))]
-    while ranges:
-        a0, a1, b0, b1 = ranges.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0] and a[a0] is not None:
-            matched.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1] and a[a1 - 1] is not None:
-            a1, b1 = a1 - 1, b1 - 1
-            matched.append((a1, b1))
-        if a0 == a1 or b0 == b1:
+BASE = 0x9E3779B97F4A7C15
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+
+
+def _numbers(words: np.ndarray, size: int) -> np.ndarray:
+    """One number for every run of ``size`` words: a polynomial of their hashes modulo 2**64."""
+    power = np.cumprod(np.full(len(words), BASE, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * power)])
+    back = np.cumprod(np.full(len(words) - size + 1, pow(BASE, -1, 1 << 64), np.uint64))
+    return (sums[size:] - sums[:-size]) * back
+
+
+def word_runs(text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and the marks of all runs of ``size`` words, in order."""
+    words = np.array(text.encode("utf-8", "surrogatepass").split(), object)
+    if len(words) < size:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    hashes = pd.util.hash_array(words, categorize=False)
+    half = (size + 1) // 2
+    marks, width, most = _numbers(hashes, half), 1, size - half + 1
+    while width < most:
+        step = min(width, most - width)
+        marks = np.minimum(marks[:-step], marks[step:])
+        width += step
+    return _numbers(hashes, size).view(np.int64), marks.view(np.int64)
+
+
+def _without_words(line: bytes, gone: np.ndarray) -> bytes:
+    """A line without some of its words, but not all; what stays keeps its own blanks."""
+    spans = [m.span() for m in WORD.finditer(line)]
+    out, kept_to, i = [], 0, 0
+    while i < len(spans):
+        if not gone[i]:
+            i += 1
             continue
-        in_a, in_b = Counter(a[a0:a1]), Counter(b[b0:b1])
-        place = {x: j for j, x in enumerate(b[b0:b1], b0) if in_b[x] == 1 and x is not None}
-        anchors = _in_order([(i, place[x]) for i, x in enumerate(a[a0:a1], a0) if in_a[x] == 1 and x in place])
-        if anchors:
-            matched += anchors
-            edges = [(a0 - 1, b0 - 1), *anchors, (a1, b1)]
-            ranges += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(edges, edges[1:]) if k > i + 1 and m > j + 1]
-    return sorted(matched)
+        first = i
+        while i < len(spans) and gone[i]:
+            i += 1
+        start, end = (spans[first][0], spans[i][0]) if i < len(spans) else (spans[first - 1][1], spans[-1][1])
+        out.append(line[kept_to:start])
+        kept_to = end
+    return b"".join([*out, line[kept_to:]])
 
 
-def shared_lines(later: list[int], words: list[int], first: list[int], min_words: int) -> list[int]:
-    """Places in the later document inside common blocks of at least ``min_words`` words.
+def without_runs(text: str, starts: np.ndarray, size: int) -> tuple[str, int, int]:
+    """The text without the runs of ``size`` words that start at some words, and the lines and words removed.
 
-    Blocks that stand in another order in the first document are found by aligning
-    again what an alignment left over.
+    A line that loses all its words goes as a whole, as do blank lines within or
+    between removed words; only such lines are counted.
     """
-    a: list[int | None] = list(later)
-    b: list[int | None] = list(first)
-    removed: list[int] = []
-    while matched := patience(a, b):
-        blocks, last = [], None
-        for i, j in matched:
-            if last and (i, j) == (last[0] + 1, last[1] + 1):
-                blocks[-1].append(i)
-            else:
-                blocks.append([i])
-            last = (i, j)
-            a[i] = b[j] = None
-        removed += [i for block in blocks if sum(words[i] for i in block) >= min_words for i in block]
-    return sorted(removed)
-
-
-def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``doc_id``, ``removed`` (line places from 0) and ``removed_words`` for documents that lose lines.
+    lines = text.encode("utf-8", "surrogatepass").split(b"\n")
+    counts = [len(line.split()) for line in lines]
+    change = np.zeros(sum(counts) + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + size, -1)
+    gone = np.cumsum(change)[:-1] > 0
+    around = np.concatenate([[True], gone, [True]])
+    kept, at = [], 0
+    for line, n in zip(lines, counts):
+        own = gone[at:at + n] if n else around[at:at + 2]
+        if not own.all():
+            kept.append(_without_words(line, own) if n and own.any() else line)
+        at += n
+    return b"\n".join(kept).decode("utf-8", "surrogatepass"), len(lines) - len(kept), int(gone.sum())
+
+
+def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """``doc_id`` and ``starts``: the words (from 0) at which runs start that an earlier document holds.
 
     Ids must be unique; a document without an id takes no part.
     """
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = docs.where("text is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", RUN_BYTES):
-            ids, hashes, words, runs = [], [], [], []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                parts = text.encode("utf-8", "surrogatepass").split(b"\n")
-                n = [len(p.split()) for p in parts]
-                if doc is not None and sum(n) >= min_words:
-                    h = [_number(p) if k else 0 for p, k in zip(parts, n)]
-                    ids.append(doc)
-                    hashes.append(h)
-                    words.append(n)
-                    runs.append(list(line_runs(h, n, min_words)))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(ids, pa.int64()), "hashes": pa.array(hashes, pa.list_(pa.int64())),
-                "words": pa.array(words, pa.list_(pa.int32())), "runs": pa.array(runs, pa.list_(pa.int64()))})
-
-    held = stored(docs.where("text is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lines, "doc_id long, hashes array<long>, words array<int>, runs array<long>"), "document-lines")
-    runs = held.select("doc_id", F.explode("runs").alias("run"))
-    # A table of its own lets Spark split the join where very many documents share a run.
-    firsts = stored(runs.groupBy("run").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"), "first-runs")
-    pairs = runs.join(firsts.drop("n"), "run").where("first < doc_id").select("doc_id", "first").distinct()
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [shared_lines(r["hashes"], r["words"], r["first_hashes"], min_words) for r in batch.to_pylist()]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "words": batch.column("words"),
-                "removed": pa.array(rows, pa.list_(pa.int32()))})
-
-    first = held.select(F.col("doc_id").alias("first"), F.col("hashes").alias("first_hashes"))
-    aligned = pairs.join(first, "first").join(held.drop("runs"), "doc_id").select(
-        "doc_id", "hashes", "words", "first_hashes").mapInArrow(
-        align, "doc_id long, words array<int>, removed array<int>")
-    places = aligned.groupBy("doc_id").agg(
-        F.first("words").alias("words"), F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed"))
-    return places.where(F.size("removed") > 0).select(
-        "doc_id", "removed",
-        F.aggregate("removed", F.lit(0).cast("long"), lambda n, i: n + F.get("words", i)).alias("removed_words"))
+            found = [np.unique(word_runs(t, min_words)[1]) for t in batch.column("text").to_pylist()]
+            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f) for f in found])
+            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids), "mark": pa.array(np.concatenate(found))})
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", RUN_BYTES):
+            for doc, text, shared in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))):
+                runs, marks = word_runs(text, min_words)
+                starts = np.flatnonzero(np.isin(marks, np.array(shared, np.int64)))
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array(np.full(len(starts), doc, np.int64)), "run": pa.array(runs[starts]),
+                    "start": pa.array(starts.astype(np.int32))})
+
+    def held_before(held: DataFrame, key: str) -> DataFrame:
+        # A table of its own lets Spark split the join where very many documents share a key.
+        return stored(held.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
+            "first < last").select(key, "first"), f"shared-{key}s")
+
+    marks = stored(texts.mapInArrow(mark, "doc_id long, mark long"), "document-marks")
+    marked = stored(marks.join(held_before(marks, "mark"), "mark").groupBy("doc_id").agg(
+        F.collect_list("mark").alias("marks")), "marked-documents")
+    runs = stored(texts.join(marked, "doc_id").mapInArrow(number, "doc_id long, run long, start int"), "document-runs")
+    return runs.join(held_before(runs, "run"), "run").where("first < doc_id").groupBy("doc_id").agg(
+        F.array_sort(F.collect_list("start")).alias("starts"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """The documents with shared passages left only in the first document that holds them.
 
-    Returns all columns of ``docs`` with the new ``text``, plus ``removed_lines`` and
-    ``removed_words`` (0 where nothing was removed). The first document is the one
-    with the smallest id. Null texts stay null; a full copy ends up empty.
+    A passage has at least ``min_words`` equal words in a row; blanks and line ends
+    between them may differ. Returns all columns of ``docs`` with the new ``text``,
+    plus ``removed_lines`` (those that went as a whole) and ``removed_words`` (0 where
+    nothing was removed). The first document is the one with the smallest id. Null
+    texts stay null; a full copy ends up empty.
     """
-    removed = repeated_lines(docs, min_words).select(F.col("doc_id").alias("id"), "removed", "removed_words")
+    @F.pandas_udf("text string, removed_lines int, removed_words long")
+    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+        rows = [(None, 0, 0) if s is None else without_runs(t, s, min_words) for t, s in zip(texts, starts)]
+        return pd.DataFrame(rows, columns=["text", "removed_lines", "removed_words"])
+
+    repeated = stored(repeated_runs(docs, min_words).withColumnRenamed("doc_id", "id"), "repeated-runs")
     rows = docs.select(F.col("doc_id").alias("doc"), F.struct("*").alias("row"))
-    joined = rows.join(removed, F.col("doc") == F.col("id"), "left").select(
-        "row", "removed", "removed_words", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n", -1)).alias("lines"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
-    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
+    found = F.col("starts").isNotNull()
+    joined = rows.join(repeated, F.col("doc") == F.col("id"), "left").select(
+        "row", found.alias("found"), cut(F.when(found, F.col("row.text")), "starts").alias("cut"))
     return joined.select(
-        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns],
-        F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).alias("removed_lines"),
-        F.coalesce("removed_words", F.lit(0)).alias("removed_words"))
+        *[F.when(F.col("found"), F.col("cut.text")).otherwise(F.col("row.text")).alias(c) if c == "text"
+          else F.col("row")[c].alias(c) for c in docs.columns],
+        F.col("cut.removed_lines").alias("removed_lines"), F.col("cut.removed_words").alias("removed_words"))

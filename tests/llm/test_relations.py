@@ -115,9 +115,16 @@ def test_shared_passages_go_from_later_documents(spark, no_documents, odd_docume
     assert odd[5] == "" and odd[1] is None and odd[4]
 
 
-def test_patience_keeps_the_order():
-    assert line_dedup.patience([1, 2, 3, 9, 4], [1, 3, 2, 9, 4]) in ([(0, 0), (1, 2), (3, 3), (4, 4)], [(0, 0), (2, 1), (3, 3), (4, 4)])
-    assert line_dedup.patience([None, 1], [None, 2]) == []
+def test_passages_repeated_in_either_document_go(spark):
+    """A document keeps its own lines only, however often it or the first one holds the passage."""
+    rng = random.Random(9)
+    passage = words(rng, 60)
+    u, v, w, x, y, z = (words(rng, 20) for _ in range(6))
+    docs = spark.createDataFrame([
+        (1, "\n".join([u, passage, v, passage, w])), (2, "\n".join([x, passage, y])),
+        (3, "\n".join([y, passage, z, passage, x]))], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: "\n".join([u, passage, v, passage, w]), 2: f"{x}\n{y}", 3: f"{y}\n{z}\n{x}"}
 
 
 def test_archives_round_trip(spark, scratch_dir):
