@@ -127,6 +127,28 @@ def test_passages_repeated_in_either_document_go(spark):
     assert got == {1: "\n".join([u, passage, v, passage, w]), 2: f"{x}\n{y}", 3: f"{y}\n{z}\n{x}"}
 
 
+def test_passages_within_lines_go(spark):
+    """Every word in a run of 50 that an earlier document holds goes, and no other; lines may break anywhere."""
+    rng = random.Random(10)
+    pool = [words(rng, 90).split(" ") for _ in range(6)]
+    rows = []
+    for i in range(60):
+        text = []
+        for _ in range(rng.randint(1, 4)):
+            part, start = rng.choice(pool), rng.randint(0, 40)
+            text += words(rng, rng.randint(1, 30)).split(" ") + part[start:start + rng.randint(45, 90)]
+        rows.append((i, "".join(w + rng.choice("     \n") for w in text) + "end"))
+    first, expected = {}, {}
+    for i, text in rows:
+        w = text.split()
+        runs = [tuple(w[k:k + 50]) for k in range(len(w) - 49)]
+        gone = {k + n for k, run in enumerate(runs) if first.setdefault(run, i) < i for n in range(50)}
+        expected[i] = ([x for k, x in enumerate(w) if k not in gone], len(gone))
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["text"].split(), r["removed_words"]) for r in got} == expected
+    assert sum(n > 0 for _, n in expected.values()) > 30
+
+
 def test_archives_round_trip(spark, scratch_dir):
     page = "<p>" + "é" * 80
     pages = spark.createDataFrame(
