@@ -119,15 +119,31 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_s
         "source", "shard")
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, with its own columns.
+def repeat_documents(docs: DataFrame, mix: DataFrame, seed: int = 17) -> DataFrame:
+    """The mixed corpus: whole documents, so often that each source's words add up to its target.
 
-    Documents stay whole: one that the mix takes in part is kept when at least
-    half of its words are taken. ``mix`` is the result of :func:`mix_sources` on
-    the same documents, whose ids must be unique.
+    All documents of a source come as often as the target holds the source, and the
+    first ones in a seeded order once more, up to the document end nearest to the
+    target. A source with a target keeps one document at least. ``mix`` is the result
+    of :func:`mix_sources` on the same documents, whose ids must be unique.
     """
-    copies = F.round(F.try_divide(F.col("taken"), F.col("size"))).cast("int")
-    times = mix.groupBy("doc_id").agg(F.max(copies).alias("copies")).where("copies > 0")
+    sized = stored(mix.where("size > 0").select(
+        "doc_id", "source", "size", "source_size", "target", F.floor(F.col("shard") / REGION).alias("region")),
+        "mixed-sizes")
+    # The running total of a source goes on from region to region, so nothing is rounded in between.
+    earlier = Window.partitionBy("source").orderBy("region").rowsBetween(Window.unboundedPreceding, -1)
+    regions = sized.groupBy("source", "region").agg(F.sum("size").alias("region_size")).withColumn(
+        "region_start", F.coalesce(F.sum("region_size").over(earlier), F.lit(0)))
+    order = Window.partitionBy("source", "region").orderBy(
+        F.xxhash64(F.col("doc_id"), F.lit(seed)), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = _with(sized.withColumn("before", F.coalesce(F.sum("size").over(order), F.lit(0))),
+                   regions, ["source", "region"], ["region_start"])
+    start = F.col("region_start") + F.col("before")
+    passes = F.floor(F.col("target") / F.col("source_size"))
+    rest = F.col("target") - passes * F.col("source_size")
+    once_more = (start + F.col("size") / 2 <= rest) | ((start == 0) & (passes == 0) & (F.col("target") > 0))
+    copies = (passes + once_more.cast("int")).cast("int")
+    times = placed.groupBy("doc_id").agg(F.max(copies).alias("copies")).where("copies > 0")
     rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
     joined = rows.join(times, F.col("id").eqNullSafe(F.col("doc_id")))
     return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -84,6 +84,20 @@ def test_mixed_corpus_keeps_columns(odd_documents):
     assert max(collections.Counter(r["doc_id"] for r in mixed.collect()).values()) <= 2
 
 
+def test_mixed_corpus_meets_targets_of_thin_sources(spark, monkeypatch):
+    """A source with about one document per shard, or one in all, keeps its part of the mix."""
+    monkeypatch.setattr(mixing, "REGION", 8)
+    rng = random.Random(3)
+    sources = ["a"] * 300 + ["b"] * 20 + ["c"]
+    docs = spark.createDataFrame(
+        [(i, words(rng, 100), s) for i, s in enumerate(sources)], "doc_id long, text string, source string")
+    mix = mixing.mix_sources(docs, weights=(80, 1, 0.05), shard_words=500)
+    target = {r["source"]: r["target"] for r in mix.select("source", "target").distinct().collect()}
+    kept = collections.Counter(r["source"] for r in mixing.repeat_documents(docs, mix).collect())
+    assert target["b"] < 0.4 * 2000 and target["c"] < 50
+    assert all(abs(100 * kept[s] - target[s]) <= 50.001 for s in "ab") and kept["c"] == 1
+
+
 def test_apportion_by_highest_quotients(spark):
     parties = spark.createDataFrame([("g", "a", 53), ("g", "b", 24), ("g", "c", 23)], "g string, p string, votes long")
     quota = {r["p"]: r["quota"] for r in mixing.apportion(parties, ["g"], ["p"], "votes", F.lit(7)).collect()}
