@@ -28,11 +28,16 @@ MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``table[slot, word]`` holds the bits of 64 languages per word; ``false_rate`` one rate per language."""
+    """``table[slot, word]`` holds the bits of 64 languages per word; ``false_rate`` one rate per language.
+
+    ``coverage`` is the share of all n-grams in a language's own texts that the filter knows.
+    It is low for languages with very many characters, and lower the more texts there are.
+    """
 
     languages: tuple[str, ...]
     table: np.ndarray
     false_rate: np.ndarray
+    coverage: np.ndarray
 
 
 def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +100,7 @@ def learn_filter(labelled: DataFrame, least_share: float = 2e-5, bits_per_gram:
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     rows = counts.join(totals, "lang").where(
-        F.col("n") >= F.col("total") * least_share).select("lang", "gram").toPandas()
+        F.col("n") >= F.col("total") * least_share).select("lang", "gram", (F.col("n") / F.col("total")).alias("share")).toPandas()
     languages = tuple(sorted(rows["lang"].unique()))
     most = int(rows.groupby("lang").size().max()) if languages else 1
     size = 1 << int(np.ceil(np.log2(most * bits_per_gram)))
@@ -107,7 +112,8 @@ def learn_filter(labelled: DataFrame, least_share: float = 2e-5, bits_per_gram:
         for slot in _slots(packed, size):
             table[slot, i // 64] |= bit
         false_rate[i] = np.mean(table[:, i // 64] & bit != 0) ** HASHES
-    return LanguageFilter(languages, table, false_rate)
+    coverage = rows.groupby("lang")["share"].sum().reindex(list(languages)).to_numpy(float)
+    return LanguageFilter(languages, table, false_rate, coverage)
 
 
 def shares(texts: list[str], known: LanguageFilter) -> np.ndarray:
@@ -159,6 +165,19 @@ def language_column(spark: SparkSession, known: LanguageFilter) -> Callable[[Col
     return predict
 
 
+def in_language(known: LanguageFilter, text: Column, found: Column, least: float = 0.5) -> Column:
+    """True where a text is in the language ``found`` for it by :func:`language_column`.
+
+    Its score must be at least ``least`` of what the language's own texts have on
+    average. Where the filter knows only a part of a language, short texts hold more
+    or fewer known n-grams by chance; three standard deviations are allowed for that.
+    """
+    pairs = [F.lit(x) for lang, c in zip(known.languages, known.coverage) for x in (lang, float(c))]
+    usual = F.try_element_at(F.create_map(*pairs), found["lang_pred"]) if pairs else F.lit(None).cast("double")
+    chance = 3 * F.sqrt(F.greatest(usual * (1 - usual), F.lit(0.0)) / F.greatest(F.length(text), F.lit(1)))
+    return F.coalesce((found["score"] > 0) & (found["score"] >= least * usual - chance), F.lit(False))
+
+
 def identify(docs: DataFrame, known: LanguageFilter) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for every document, as :func:`language_column` gives them."""
     found = language_column(docs.sparkSession, known)(F.col("text")).alias("found")

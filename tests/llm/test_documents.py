@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aerotally.llm import bpe, language_id, mixing, quality_model, quality_rules, sharding
 from tests.llm.conftest import words
 
@@ -104,6 +105,21 @@ def test_apportion_by_highest_quotients(spark):
     assert quota == {"a": 3, "b": 2, "c": 2}
 
 
+def test_languages_with_many_characters_stay(spark):
+    """Texts stay though most of their letter groups are too rare to be learned; foreign ones go."""
+    rng = random.Random(6)
+    # Made-up words of three characters each: only the groups inside a word are frequent.
+    vocabulary = ["".join(chr(0x4E00 + 3 * i + k) for k in range(3)) for i in range(1000)]
+    rows = [(i, "".join(rng.choices(vocabulary, k=700)), "zh") for i in range(200)]
+    rows += [(i, "".join(rng.choices(vocabulary, k=10)), "zh") for i in range(200, 300)]
+    rows += [(i, words(rng, 100), "aa") for i in range(300, 320)]
+    rows += [(i, "".join(chr(rng.randint(0xAC00, 0xD000)) for _ in range(300)), None) for i in range(320, 330)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    known = language_id.learn_filter(docs)
+    assert dict(zip(known.languages, known.coverage))["zh"] < 0.5
+    assert {r["doc_id"] for r in corpus_pipeline.identified(spark, docs, "").collect()} == set(range(320))
+
+
 def test_languages(spark, odd_documents, no_documents):
     rng = random.Random(3)
     letters = {"aa": "abcde", "bb": "cdefg", "cc": "efghé"}
