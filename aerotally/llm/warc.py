@@ -8,6 +8,7 @@ so one damaged spot costs only the records it touches.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -25,6 +26,7 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 RECORDS = ("archive string, offset long, length long, problem string, record_type string, page_id long, "
            "target_uri string, payload_digest string, payload_bytes long, refers_to long, payload binary")
+DIGESTS = ("md5", "sha1", "sha224", "sha256", "sha384", "sha512")
 
 
 def with_first_copies(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
@@ -108,6 +110,16 @@ def inflate(data: bytes, at: int) -> tuple[bytes, int]:
     return b"".join(parts), min(end, len(data)) - len(z.unused_data) - at
 
 
+def fits_digest(payload: bytes, digest: str) -> bool:
+    """False if a payload has another digest, in hex or base 32; true where the algorithm is unknown."""
+    name, _, value = digest.rpartition(":")
+    name = name.lower().replace("-", "") or "sha256"
+    if name not in DIGESTS:
+        return True
+    found = hashlib.new(name, payload).digest()
+    return value.lower() == found.hex() or value.upper().rstrip("=") == base64.b32encode(found).decode().rstrip("=")
+
+
 def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
     """The record at a place in ``data`` and its length; ValueError if a check fails."""
     found = data.find(b"\r\n\r\n", at)
@@ -128,7 +140,7 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
     http, _, payload = data[start:end].partition(b"\r\n\r\n")
     digest = fields.get("warc-payload-digest", "").removeprefix("sha256:")
     revisit = fields.get("warc-type") == "revisit"
-    if digest and not revisit and hashlib.sha256(payload).hexdigest() != digest:
+    if digest and not revisit and not fits_digest(payload, digest):
         raise ValueError("payload doesn't match its digest")
     length = re.search(rb"(?i)\r\ncontent-length: *([0-9]+)", http)
 
@@ -145,15 +157,21 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """All sound records of an archive in order, and a row with a ``problem`` for every gap."""
+    """All sound records of an archive in order, and a row with a ``problem`` for every gap.
+
+    Records and gaps inside a gzip member have the member's place and length.
+    """
     at, gap, problem = 0, None, ""
     while at < len(data):
         try:
             if data[at:at + 2] == b"\x1f\x8b":
                 text, length = inflate(data, at)
-                found = parse_record(text)[0] if text else None
+                found = list(salvage(text))
+                if found and all(r.get("problem") for r in found):
+                    raise ValueError(found[0]["problem"])
             else:
-                found, length = parse_record(data, at)
+                record, length = parse_record(data, at)
+                found = [record]
         except (ValueError, zlib.error) as e:
             if gap is None:
                 gap, problem = at, str(e)
@@ -163,8 +181,8 @@ def salvage(data: bytes) -> Iterator[dict]:
         if gap is not None:
             yield {"offset": gap, "length": at - gap, "problem": problem}
             gap = None
-        if found:
-            yield {"offset": at, "length": length, **found}
+        for row in found:
+            yield {**row, "offset": at, "length": length}
         at += length
     if gap is not None:
         yield {"offset": gap, "length": len(data) - gap, "problem": problem}

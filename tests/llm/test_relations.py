@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 
@@ -173,3 +174,13 @@ def test_salvage_goes_on_after_damage():
         rows = list(warc.salvage(data))
         assert [r["page_id"] for r in rows if not r.get("problem")] == [0, 1, 3, 4]
         assert [r["length"] for r in rows if r.get("problem")] == [40, 4, len(parts[5]) - 9]
+
+
+def test_records_of_other_writers():
+    """Digests by other algorithms, and several records in one gzip member, one of them damaged for the test."""
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(b"body").digest()).decode()
+    digests = [sha1, "sha1:" + "A" * 32, "xyz:1", "sha256:" + hashlib.sha256(b"body").hexdigest()]
+    records = [warc.record(i, "u", b"body", d, None, "2000-01-01T00:00:00Z") for i, d in enumerate(digests)]
+    rows = list(warc.salvage(warc.member(b"".join(records))))
+    assert [r.get("page_id") for r in rows] == [0, None, 2, 3]
+    assert rows[1]["problem"] == "payload doesn't match its digest"
