@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.llm import (
-    bpe, jaccard_join, knn, language_id, line_dedup, mixing, quality_model, quality_rules, sharding, warc,
+    bpe, fill_in_middle, jaccard_join, knn, language_id, line_dedup, mixing, personal_data, quality_model,
+    quality_rules, sharding, warc,
 )
 from aerotally.llm.common import fold
 from aerotally.sources.tables import new_workspace
@@ -92,3 +93,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     known = language_id.learn_filter(docs.where(~fold(2, 4)))
     return language_id.identify(docs, known).withColumn("held_out", fold(2, 4)).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training: its cuts, and digests of output and way back."""
+    made = fill_in_middle.rearrange(table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: identifiers counted by kind, and all spans with the terms that disclose them."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    base = F.filter("spans", lambda s: s.kind != personal_data.TERM)
+    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
