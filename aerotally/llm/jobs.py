@@ -111,6 +111,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    base = F.filter("spans", lambda s: s.kind != personal_data.TERM)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base, counts = F.filter("spans", lambda s: s.kind != personal_data.TERM), map(counted, personal_data.KINDS)
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
