@@ -130,39 +130,73 @@ def _scan(docs: DataFrame) -> DataFrame:
                                 "near array<struct<identifier:string,term:string,around:string>>")
 
 
+class TermFilter:
+    """Finds some terms in batches of texts; a few other terms pass too, and joins drop them."""
+
+    def __init__(self, terms: DataFrame) -> None:
+        @F.pandas_udf("long")
+        def hashed(column: pd.Series) -> pd.Series:
+            return pd.Series(term_hash(column.to_numpy(object)))
+
+        rows = terms.select(hashed("term").alias("hash")).selectExpr(
+            f"int(pmod(hash, {FILTER_BITS}) div 64) AS slot", "shiftleft(1L, int(pmod(hash, 64))) AS bit").groupBy(
+            "slot").agg(F.bit_or("bit").alias("bits")).toPandas()
+        bits = np.zeros(FILTER_BITS // 64, np.int64)
+        bits[rows["slot"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
+        self.shared = terms.sparkSession.sparkContext.broadcast(bits)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, dict[str, str]]:
+        """The row and the spelling (a place in the dictionary) of every such word, and the terms by spelling."""
+        bits = self.shared.value
+        words, rows = flat_words(texts)
+        coded = words.dictionary_encode()
+        spellings = coded.dictionary.to_pylist()
+        terms = np.array([term_of(w) for w in spellings], object)
+        place = (term_hash(terms) % FILTER_BITS).astype(int)
+        wanted = (bits[place // 64] >> (place % 64) & 1 == 1) & (terms != "")
+        found = wanted[coded.indices.to_numpy()]
+        number = np.cumsum(wanted) - 1
+        return rows[found], number[coded.indices.to_numpy()[found]], {
+            spellings[i]: terms[i] for i in np.flatnonzero(wanted)}
+
+
+def _documents_by_term(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``term`` and the number of ``documents`` that hold it."""
+    chosen = TermFilter(terms)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", RUN_BYTES):
+            rows, spelling, by_spelling = chosen(batch.column("text"))
+            which, names = pd.factorize(np.array(list(by_spelling.values()), object))
+            pairs = np.unique(rows * len(names) + which[spelling])
+            counts = np.bincount(pairs % max(1, len(names)), minlength=len(names))
+            yield pa.RecordBatch.from_pydict({"term": pa.array(names.tolist(), pa.string()), "documents": pa.array(counts, pa.int64())})
+
+    return docs.select("text").mapInArrow(run, "term string, documents long").groupBy("term").agg(
+        F.sum("documents").alias("documents"))
+
+
 def _term_places(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``doc_id, copy, term, places`` for every text and term in it, a few other terms included."""
-    rows = terms.selectExpr(
-        f"int(pmod(hash, {FILTER_BITS}) div 64) AS slot", "shiftleft(1L, int(pmod(hash, 64))) AS bit").groupBy("slot").agg(
-        F.bit_or("bit").alias("bits")).toPandas()
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[rows["slot"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    """``doc_id, copy, term, places`` for every text and each of the terms in it."""
+    chosen = TermFilter(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
         for batch in slices(batches, "text", RUN_BYTES):
-            words, rows = flat_words(batch.column("text"))
-            coded = words.dictionary_encode()
-            spellings = coded.dictionary.to_pylist()
-            terms = np.array([term_of(w) for w in spellings], object)
-            place = (term_hash(terms) % FILTER_BITS).astype(int)
-            wanted = bits[place // 64] >> (place % 64) & 1 == 1
-            term_by_spelling = {spellings[i]: terms[i] for i in np.flatnonzero(wanted)}
+            rows, _, by_spelling = chosen(batch.column("text"))
             at, names, places = [], [], []
-            for row in np.unique(rows[wanted[coded.indices.to_numpy()]]).tolist():
+            for row in np.unique(rows).tolist():
                 own: dict[str, list[dict[str, int]]] = {}
                 for m in WORD.finditer(batch.column("text")[row].as_py()):
-                    term = term_by_spelling.get(m.group())
+                    term = by_spelling.get(m.group())
                     if term:
                         start = m.end() - len(m.group().lstrip(EDGES))
                         own.setdefault(term, []).append({"start": start, "end": start + len(m.group().strip(EDGES))})
                 at += [row] * len(own)
                 names += own.keys()
                 places += own.values()
-            chosen = pa.array(at, pa.int64())
+            taken = pa.array(at, pa.int64())
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id").take(chosen), "copy": batch.column("copy").take(chosen),
+                "doc_id": batch.column("doc_id").take(taken), "copy": batch.column("copy").take(taken),
                 "term": pa.array(names, pa.string()),
                 "places": pa.array(places, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))})
 
@@ -195,15 +229,12 @@ def find_personal_data(
         .where((F.col("surroundings") >= least_surroundings) & (F.col("surroundings") >= least_share * F.col("together"))),
         "terms-near-identifiers")
 
-    @F.pandas_udf("long")
-    def hashed(terms: pd.Series) -> pd.Series:
-        return pd.Series(term_hash(terms.to_numpy(object)))
-
+    # Common words stand near identifiers too; they are only counted, not listed with their places.
     candidates = judged.groupBy("term").agg(F.max("together").alias("together"))
-    places = stored(_term_places(texts, candidates.select(hashed("term").alias("hash"))), "term-places")
-    secret = F.log2(F.col("documents") / F.col("together"))
-    telling = places.groupBy("term").agg(F.count("*").alias("documents")).join(candidates, "term").select(
-        "term", F.greatest(secret, F.lit(0.0)).alias("bits")).where(F.col("bits") <= bits_left)
+    secret = F.greatest(F.log2(F.col("documents") / F.col("together")), F.lit(0.0))
+    telling = stored(_documents_by_term(texts, candidates).join(candidates, "term").select(
+        "term", secret.alias("bits")).where(F.col("bits") <= bits_left), "telling-terms")
+    places = _term_places(texts, telling)
     span = F.transform("places", lambda p: F.struct(p.start.alias("start"), p.end.alias("end"), F.lit(TERM).alias("kind"), F.col("bits").alias("bits")))
     terms = places.join(telling, "term").select(F.col("doc_id").alias("doc"), F.col("copy").alias("same"), span.alias("more")).groupBy(
         "doc", "same").agg(F.array_distinct(F.flatten(F.collect_list("more"))).alias("more"))
