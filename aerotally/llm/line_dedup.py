@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.common import slices, stored
+from aerotally.llm.periodic_runs import flat_words
 
 RUN_BYTES = 8_000_000
 BASE = 0x9E3779B97F4A7C15
@@ -34,19 +35,50 @@ def _numbers(words: np.ndarray, size: int) -> np.ndarray:
     return (sums[size:] - sums[:-size]) * back
 
 
-def word_runs(text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers and the marks of all runs of ``size`` words, in order."""
-    words = np.array(text.encode("utf-8", "surrogatepass").split(), object)
-    if len(words) < size:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes = pd.util.hash_array(words, categorize=False)
+def _marks(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The mark of every run of ``size`` words, in order."""
     half = (size + 1) // 2
     marks, width, most = _numbers(hashes, half), 1, size - half + 1
     while width < most:
         step = min(width, most - width)
         marks = np.minimum(marks[:-step], marks[step:])
         width += step
-    return _numbers(hashes, size).view(np.int64), marks.view(np.int64)
+    return marks.view(np.int64)
+
+
+def word_runs(text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and the marks of all runs of ``size`` words, in order."""
+    words = np.array(text.encode("utf-8", "surrogatepass").split(), object)
+    if len(words) < size:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    hashes = pd.util.hash_array(words, categorize=False)
+    return _numbers(hashes, size).view(np.int64), _marks(hashes, size)
+
+
+def _changes(marks: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """True where a mark or its row differs from the one before."""
+    new = np.ones(len(marks), bool)
+    new[1:] = (marks[1:] != marks[:-1]) | (rows[1:] != rows[:-1])
+    return new
+
+
+def text_marks(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different marks of every text, and the row that each belongs to."""
+    words, rows = flat_words(texts)
+    if len(words) < size:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    coded = words.cast(pa.binary()).dictionary_encode()
+    different = np.array(coded.dictionary.to_pylist(), object)
+    marks = _marks(pd.util.hash_array(different, categorize=False)[coded.indices.to_numpy()], size)
+    inside = rows[size - 1:] == rows[:len(marks)]
+    marks, rows = marks[inside], rows[:len(marks)][inside]
+    # Neighbours mostly share their mark, so few are left to sort.
+    new = _changes(marks, rows)
+    marks, rows = marks[new], rows[new]
+    order = np.lexsort((marks, rows))
+    marks, rows = marks[order], rows[order]
+    new = _changes(marks, rows)
+    return marks[new], rows[new]
 
 
 def _without_words(line: bytes, gone: np.ndarray) -> bytes:
@@ -97,9 +129,9 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", RUN_BYTES):
-            found = [np.unique(word_runs(t, min_words)[1]) for t in batch.column("text").to_pylist()]
-            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f) for f in found])
-            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids), "mark": pa.array(np.concatenate(found))})
+            marks, rows = text_marks(batch.column("text"), min_words)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id").take(pa.array(rows)), "mark": pa.array(marks)})
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", RUN_BYTES):
@@ -123,14 +155,14 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
         F.array_sort(F.collect_list("start")).alias("starts"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def cut_documents(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """The documents with shared passages left only in the first document that holds them.
 
     A passage has at least ``min_words`` equal words in a row; blanks and line ends
-    between them may differ. Returns all columns of ``docs`` with the new ``text``,
-    plus ``removed_lines`` (those that went as a whole) and ``removed_words`` (0 where
-    nothing was removed). The first document is the one with the smallest id. Null
-    texts stay null; a full copy ends up empty.
+    between them may differ. Returns every document as ``row``, with all its columns and
+    the new ``text``, and ``cut`` with ``removed_lines`` (those that went as a whole) and
+    ``removed_words`` (0 where nothing was removed). The first document is the one with the
+    smallest id. Null texts stay null; a full copy ends up empty.
     """
     @F.pandas_udf("text string, removed_lines int, removed_words long")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
@@ -142,7 +174,16 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     found = F.col("starts").isNotNull()
     joined = rows.join(repeated, F.col("doc") == F.col("id"), "left").select(
         "row", found.alias("found"), cut(F.when(found, F.col("row.text")), "starts").alias("cut"))
+    text = F.when(F.col("found"), F.col("cut.text")).otherwise(F.col("row.text"))
     return joined.select(
-        *[F.when(F.col("found"), F.col("cut.text")).otherwise(F.col("row.text")).alias(c) if c == "text"
-          else F.col("row")[c].alias(c) for c in docs.columns],
-        F.col("cut.removed_lines").alias("removed_lines"), F.col("cut.removed_words").alias("removed_words"))
+        F.struct(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]).alias("row"), "cut")
+
+
+def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """All columns of ``docs`` after :func:`cut_documents`, plus ``removed_lines`` and ``removed_words``.
+
+    Columns of these two names in ``docs`` are replaced.
+    """
+    added = ["removed_lines", "removed_words"]
+    return cut_documents(docs, min_words).select(
+        *[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *[f"cut.{c}" for c in added])

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aerotally.llm import components, jaccard_join, knn, line_dedup, warc
 from aerotally.llm.common import stored
 from tests.llm.conftest import words
@@ -184,3 +185,27 @@ def test_records_of_other_writers():
     rows = list(warc.salvage(warc.member(b"".join(records))))
     assert [r.get("page_id") for r in rows] == [0, None, 2, 3]
     assert rows[1]["problem"] == "payload doesn't match its digest"
+
+
+def test_line_dedup_keeps_clashing_columns_apart(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, passage, 7, "a"), (2, passage + " own", 8, "b")],
+                                 "doc_id long, text string, removed_lines int, removed_words string")
+    rows = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r["text"], r["removed_words"]) for r in rows] == [(passage, 0), ("own", 60)]
+    kept = corpus_pipeline.without_repeats(spark, docs, "").orderBy("doc_id").collect()
+    assert [tuple(r) for r in kept] == [(1, passage, 7, "a"), (2, "own", 8, "b")]
+
+
+def test_corpus_without_languages_stays(spark, odd_documents):
+    docs = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identified(spark, docs, "").exceptAll(docs).count() == 0
+    assert corpus_pipeline.identified(spark, docs, "").count() == docs.count()
+
+
+def test_language_verdicts_hold_for_texts_not_ids(spark):
+    """A rejected text does not take along another text under the same id."""
+    texts = [(i, "abc abd acd", "aa") for i in range(9)] + [(1, "12 34", None), (None, "abc abd", None), (None, "!", None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identified(spark, docs, "").collect()
+    assert sorted(r["text"] for r in kept) == ["abc abd"] + ["abc abd acd"] * 9
