@@ -50,14 +50,14 @@ def parsed_legs(legs: DataFrame) -> DataFrame:
     return df.withColumns({"flight_date": date, "reason": reason})
 
 
-def valid_legs(legs: DataFrame) -> DataFrame:
-    """Every valid line, typed, under the stored column names, no deduplication.
+def typed_legs(legs: DataFrame) -> DataFrame:
+    """Every line, typed, under the stored column names, with the ``reason`` to refuse it or null.
 
     ``seq`` is the line's ``ingest_seq``; ``source_file`` and the raw
     ``CancellationCode`` ride along for the audits that need them, and column
     pruning drops them wherever they are not used.
     """
-    df = parsed_legs(legs).where(F.col("reason").isNull())
+    df = parsed_legs(legs)
     typed = _typed_columns({c: F.col(c) for c in INT_COLUMNS + TEXT_COLUMNS})
     key = flight_key(F.col("_n"), F.col("_y"), F.col("_m"), F.col("_d"))
     return df.select(
@@ -72,11 +72,17 @@ def valid_legs(legs: DataFrame) -> DataFrame:
         "source_file",
         "CancellationCode",
         *[parse_int(c).alias(f"{c}_or_missing") for c in ("Cancelled", "Diverted")],
+        "reason",
     )
 
 
-def latest_per_key(df: DataFrame, key: str | list[str] = "key", order: str = "seq") -> DataFrame:
-    """Keeps, for each key, the row with the largest ``order`` value.
+def valid_legs(legs: DataFrame) -> DataFrame:
+    """Every valid line as :func:`typed_legs` gives it, no deduplication."""
+    return typed_legs(legs).where(F.col("reason").isNull()).drop("reason")
+
+
+def latest_per_key(df: DataFrame, key: str | list[str] = "key", order: str | list[str] = "seq") -> DataFrame:
+    """Keeps, for each key, the row with the largest value of ``order`` (one column or several).
 
     Written as ``row_number() = 1`` over the key ordered by ``order``
     descending. Spark plans this as a window group limit applied twice: once
@@ -86,7 +92,7 @@ def latest_per_key(df: DataFrame, key: str | list[str] = "key", order: str = "se
     ``order`` must be unique within a key for the result to be deterministic.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    newest = Window.partitionBy(*keys).orderBy(F.desc(order))
+    newest = Window.partitionBy(*keys).orderBy(*map(F.desc, [order] if isinstance(order, str) else order))
     return (
         df.withColumn("_newest", F.row_number().over(newest))
         .where(F.col("_newest") == 1)

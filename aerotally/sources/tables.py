@@ -35,3 +35,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/aerotally/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Writes a result into a fresh folder and reads it back, so later steps never repeat the work."""
+    path = new_workspace(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

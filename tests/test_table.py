@@ -125,8 +125,8 @@ def test_range_ids_with_many_split_points(spark):
 
 def test_quarantine_keeps_rejects_of_earlier_loads(spark, scratch_dir):
     path = f"{scratch_dir}/quarantine"
-    first = spark.createDataFrame([(1, "a.csv", "bad"), (2, "b.csv", "bad")], flight_table.REJECTS_SCHEMA)
-    later = spark.createDataFrame([(1, "a.csv", "bad"), (7, "a.csv", "bad")], flight_table.REJECTS_SCHEMA)
+    first = spark.createDataFrame([(1, "a.csv", "bad"), (2, "b.csv", "bad")], flight_table.rejects_schema())
+    later = spark.createDataFrame([(1, "a.csv", "bad"), (7, "a.csv", "bad")], flight_table.rejects_schema())
     for rejects in (first, later, later):
         flight_table.write_quarantine(rejects, path)
     held = flight_table.read_quarantine(spark, path).select("ingest_seq", "source_file").collect()
