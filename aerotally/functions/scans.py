@@ -16,8 +16,8 @@ from aerotally.sources.tables import checkpoint_root
 
 
 def _ranged(df: DataFrame, order: list[str], total: Column, last: int,
-            ranges: int | None) -> DataFrame:
-    """Adds ``_range`` and ``_within``: ``total`` over the rows of the range up to row ``last``.
+            ranges: int | None, first: int = Window.unboundedPreceding) -> DataFrame:
+    """Adds ``_range`` and ``_within``: ``total`` over rows ``first`` to ``last`` of the range, seen from each row.
 
     Rows are range-partitioned on ``order`` into ``ranges`` parts (by default
     as many as the input has splits, so a range stays the size of a split
@@ -26,7 +26,7 @@ def _ranged(df: DataFrame, order: list[str], total: Column, last: int,
     checkpoint_root(df.sparkSession)
     n = ranges or max(df.rdd.getNumPartitions(), 1)
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(first, last)
     # Range bounds come from sampling; the rows are stored once so that all
     # later uses see the same ranges (and a lost executor cannot change them).
     return ranged.withColumn("_within", total.over(within)).checkpoint()
@@ -59,3 +59,18 @@ def running_sum(df: DataFrame, order: list[str], value: str, out: str,
         "_range", F.sum("_total").over(earlier).alias("_carry"))
     total = F.col("_within") + F.coalesce("_carry", F.lit(0))
     return ranged.join(carry, "_range", "left").withColumn(out, total).drop("_range", "_within", "_carry")
+
+
+def value_before(df: DataFrame, order: list[str], value: str, out: str,
+                 ranges: int | None = None) -> DataFrame:
+    """Adds ``out``: the ``value`` of the row just before in the whole order; NULL for the first row.
+
+    ``value`` must never be NULL. Windows over each group of rows would give the same within
+    groups, but gather a large group in one task.
+    """
+    ranged = _ranged(df, order, F.first(value), -1, ranges, first=-1)
+    earlier = Window.orderBy("_range").rowsBetween(-1, -1)
+    carry = ranged.groupBy("_range").agg(F.max_by(value, F.struct(*order)).alias("_total")).select(
+        "_range", F.first("_total").over(earlier).alias("_carry"))
+    return ranged.join(carry, "_range", "left").withColumn(
+        out, F.coalesce("_within", "_carry")).drop("_range", "_within", "_carry")

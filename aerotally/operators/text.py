@@ -7,12 +7,13 @@ occurrences adds one partial row per task to the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.functions.frequent import heavy_hitters
+from aerotally.functions.parsing import TEXT_END
 from aerotally.functions.ranking import ranked
-from aerotally.functions.text import json_truncated_integer, split_on_spaces, whitespace_words
+from aerotally.functions.text import json_truncated_integer, json_type, split_on_spaces, whitespace_words
 
 
 def _count_words(words: DataFrame) -> DataFrame:
@@ -55,17 +56,22 @@ def approx_word_frequencies(lines: DataFrame, column: str = "value", support: fl
 
 # ---------------------------------------------------------------- JSON records
 
+def _parsed_object(body: Column) -> tuple[Column, Column]:
+    """A JSON text as VARIANT, and whether it is one object and nothing else."""
+    # Parsed as the only element of an array, as text after an object is ignored otherwise.
+    array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.try_variant_get(array, "$[1]", "variant").isNull()
+    doc = F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
+    return doc, F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+
+
 def parsed_time_records(records: DataFrame, column: str = "body") -> DataFrame:
     """Records with ``word`` (lower-cased id) and ``tempo`` (truncated), NULL when invalid.
 
     A record is valid when its body is a JSON object with a string ``id`` and
     a ``tempo`` that is a number or a string of an optional minus and digits.
     """
-    # Parsed as the only element of an array, as text after an object is ignored otherwise.
-    array = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("]")))
-    alone = F.try_variant_get(array, "$[1]", "variant").isNull()
-    doc = F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
+    doc, is_object = _parsed_object(F.col(column))
     id_is_text = F.schema_of_variant(F.try_variant_get(doc, "$.id", "variant")) == "STRING"
     word = F.lower(F.try_variant_get(doc, "$.id", "string"))
     tempo = json_truncated_integer(doc, "$.tempo")
@@ -75,6 +81,29 @@ def parsed_time_records(records: DataFrame, column: str = "body") -> DataFrame:
         valid.alias("valid"))
 
 
+def request_times(records: DataFrame, column: str = "body") -> DataFrame:
+    """Every record typed without loss: ``id`` and ``tempo`` as delivered, and whether it is ``readable``.
+
+    ``id`` is null unless it is a string. ``tempo`` is a JSON number with its fraction, or
+    the number in a string of an optional minus and digits, else null. A record is readable
+    when its body is one JSON object, whatever fields it has.
+    """
+    doc, is_object = _parsed_object(F.col(column))
+    kind, text = json_type(doc, "$.tempo"), F.try_variant_get(doc, "$.tempo", "string")
+    number = F.when((kind != "STRING") & (kind != "BOOLEAN"), F.try_variant_get(doc, "$.tempo", "double")).when(
+        (kind == "STRING") & text.rlike(r"^-?[0-9]+" + TEXT_END), text.try_cast("double"))
+    return records.select(
+        "*", F.when(json_type(doc, "$.id") == "STRING", F.try_variant_get(doc, "$.id", "string")).alias("id"),
+        number.alias("tempo"), is_object.alias("readable"))
+
+
+def load_request_times(records: DataFrame, table: str, rejects: str) -> None:
+    """Replaces the typed table and the table of unreadable records, whatever they held."""
+    typed = request_times(records)
+    typed.where("readable").select("export_file", "id", "tempo").write.mode("overwrite").parquet(table)
+    typed.where("not readable").select("export_file", "body").write.mode("overwrite").parquet(rejects)
+
+
 def keyed_sum(records: DataFrame, column: str = "body") -> DataFrame:
     """``word, word_count``: the sum of truncated tempos per lower-cased id, repeats included."""
     valid = parsed_time_records(records, column).where(F.col("valid"))
@@ -144,3 +173,11 @@ FROM (
 WHERE tempo IS NOT NULL
 GROUP BY 1
 """
+
+REQUEST_TIMES_SQL = """
+SELECT export_file, CASE WHEN json_type(body, '$.id') = 'VARCHAR' THEN json_extract_string(body, '$.id') END AS id,
+  CASE WHEN json_type(body, '$.tempo') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(body, '$.tempo') AS DOUBLE)
+       WHEN json_type(body, '$.tempo') = 'VARCHAR' AND regexp_full_match(json_extract_string(body, '$.tempo'), '-?[0-9]+')
+         THEN CAST(json_extract_string(body, '$.tempo') AS DOUBLE) END AS tempo
+FROM time_records WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+"""

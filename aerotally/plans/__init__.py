@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerotally.operators import lookups, reports
 from aerotally.plans import (
-    flight_reports, ingest_jobs, latency_jobs, lookup_jobs, model_jobs, network_jobs, text_jobs,
+    flight_reports, history_jobs, ingest_jobs, latency_jobs, lookup_jobs, model_jobs, network_jobs, schedule_jobs,
+    text_jobs,
 )
 
 # Arguments that a report over the stored flight table can take, with their types.
@@ -17,7 +18,7 @@ REPORT_ARGUMENTS = {"month": int, "year": int, "airport": str, "flight_num": str
                     "from_date": str, "to_date": str, "key": str, "k": int}
 
 _MODULES = (flight_reports, ingest_jobs, lookup_jobs, text_jobs, latency_jobs, network_jobs,
-            model_jobs)
+            model_jobs, history_jobs, schedule_jobs)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

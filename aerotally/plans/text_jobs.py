@@ -43,3 +43,10 @@ def keyed_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for row in text.keyed_sum_preview(spark.read.parquet(f"{ws}/table")).collect():
         log.info("%s\t%d", row["word"], row["word_count"])
     return spark.read.parquet(f"{ws}/table")
+
+
+def request_times_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the exported JSON records into a typed table, and unreadable ones into a rejects table."""
+    ws = new_workspace(spark, "request_times")
+    text.load_request_times(read_table(spark, data_dir, "time_records"), f"{ws}/table", f"{ws}/rejects")
+    return spark.read.parquet(f"{ws}/table")
