@@ -9,6 +9,7 @@ from aerotally.functions.scans import value_before
 from aerotally.operators.ingest import STORED_FLIGHTS_SQL, VALID_LEGS_SQL, valid_legs
 from aerotally.operators.prepared import PREPARED_BULK_LOAD_SQL
 from aerotally.schema import STORED_COLUMNS
+from aerotally.sources.tables import stored
 
 # Columns that a later line with the same key can change.
 CHANGING_COLUMNS = STORED_COLUMNS[STORED_COLUMNS.index("DayOfWeek"):STORED_COLUMNS.index("seq")]
@@ -26,7 +27,8 @@ def change_log(legs: DataFrame) -> DataFrame:
     The chain is read along one order of all lines by key and number, cut into ranges of even
     size, so a key with very many lines is spread over many tasks.
     """
-    lines = valid_legs(legs).select(
+    # Stored once, as finding even ranges reads the lines an additional time.
+    lines = stored(valid_legs(legs).select("key", "seq", *CHANGING_COLUMNS), "valid-lines").select(
         "key", "seq", F.struct("key", "seq", *CHANGING_COLUMNS).alias("line"))
     chained = value_before(lines, ["key", "seq"], "line", "before").where("before.key = key")
     values = F.array(*[

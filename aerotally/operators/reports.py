@@ -102,12 +102,19 @@ def _cause_stack(measures: dict[str, str]) -> str:
 
 def _cause_measures(flights: DataFrame, group: list[str]) -> DataFrame:
     """Per group: every cause's minute total and delayed-flight count."""
-    aggs = []
-    for c in CAUSE_COLUMNS:
-        aggs.append(_sum_long(F.col(c)).alias(f"minutes_{c}"))
-        aggs.append(_count_if(F.col(c) > 0).alias(f"flights_{c}"))
     grouped = flights.groupBy(*group) if group else flights
-    return grouped.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
+    return grouped.agg(F.count(F.lit(1)).alias("_rows"), *cause_measures())
+
+
+def cause_measures() -> list[Column]:
+    """For every cause the aggregates ``minutes_<column>`` and ``flights_<column>``."""
+    return [m for c in CAUSE_COLUMNS for m in (
+        _sum_long(F.col(c)).alias(f"minutes_{c}"), _count_if(F.col(c) > 0).alias(f"flights_{c}"))]
+
+
+def cause_rows(measured: DataFrame) -> DataFrame:
+    """Five rows ``cause, delay_minutes, flights`` from one row of :func:`cause_measures`."""
+    return measured.selectExpr(_cause_stack({"minutes": "delay_minutes", "flights": "flights"}))
 
 
 def delay_cause_totals(flights: DataFrame) -> DataFrame:
@@ -116,9 +123,7 @@ def delay_cause_totals(flights: DataFrame) -> DataFrame:
     The five sums are taken in one global aggregation before the rows are
     unpivoted, so each flight is read once and never multiplied by five.
     """
-    totals = _cause_measures(flights, []).where(F.col("_rows") > 0)
-    return totals.selectExpr(
-        _cause_stack({"minutes": "delay_minutes", "flights": "flights"}))
+    return cause_rows(_cause_measures(flights, []).where(F.col("_rows") > 0))
 
 
 def delay_minutes_by_cause(flights: DataFrame) -> DataFrame:

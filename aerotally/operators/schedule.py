@@ -46,8 +46,9 @@ def missed_connections(flights: DataFrame) -> DataFrame:
     so the work at a hub grows with the minutes of a day and not with the square of its
     flights. Return trips are counted the same way and taken off.
     """
-    legs = timetable(flights).where(
-        "Origin is not null and Dest is not null and departs is not null and lands is not null")
+    legs = stored(timetable(flights).where(
+        "Origin is not null and Dest is not null and departs is not null and lands is not null").select(
+        "Origin", "Dest", "departs", "lands", "ArrDelay", "DepDelay", "Cancelled"), "timetable")
     arrivals = legs.select(
         F.col("Dest").alias("airport"), F.col("Origin").alias("other"), "lands",
         (F.col("lands") + F.col("ArrDelay")).alias("landed"))
@@ -85,10 +86,10 @@ def rebooking_options(flights: DataFrame) -> DataFrame:
     The search stays within a route's day; later days are looked up in a table of the first
     flight of each, so a busy route is spread over its days.
     """
-    legs = timetable(flights).select(
+    legs = stored(timetable(flights).select(
         "key", "Origin", "Dest", F.make_date("Year", "Month", "DayofMonth").alias("day"), "departs", "Cancelled",
         F.when((F.col("Cancelled") == 0) & (F.col("Diverted") == 0) & F.col("departs").isNotNull(),
-               F.struct("departs", "key")).alias("option"))
+               F.struct("departs", "key")).alias("option")), "timetable")
     route = ["Origin", "Dest"]
     later_today = Window.partitionBy(*route, "day").orderBy(F.desc("departs")).rangeBetween(Window.unboundedPreceding, -1)
     later_days = Window.partitionBy(*route).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
