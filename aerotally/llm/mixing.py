@@ -44,21 +44,28 @@ def source_targets(sizes: DataFrame, weight: Column, total_share: float, most_pa
 
 
 def apportion(parties: DataFrame, group: list[str], party: list[str], votes: str, seats: Column) -> DataFrame:
-    """Adds ``quota``: whole seats for every party of a group by highest Sainte-Laguë quotients.
+    """Adds ``quota``: whole seats for every party of a group by the highest Sainte-Laguë quotients.
 
-    A party starts from the whole part of its exact share; the seats left over
-    go one by one to the highest quotients votes / (2 * seats held + 1). Ties go
-    to the first party in order.
+    The seats go one by one to the highest of the quotients votes / 1, votes / 3, votes / 5 and so
+    on. Ties go to the first party in order.
+
+    Only quotients whose seat is in doubt are listed. With n parties, a party's seats differ from
+    its rounded share by no more than 1 + 1.5 n times its part of the votes: fewer are certain and
+    more are out of reach. So a group has a few quotients per party, however many seats there are.
     """
-    all_votes = F.sum(votes).over(Window.partitionBy(*group))
-    share = F.coalesce(F.try_divide(seats * F.col(votes), all_votes), F.lit(0.0))
-    held = parties.withColumn("_held", F.floor(share)).withColumn("_seats", seats)
-    left = F.col("_seats") - F.sum("_held").over(Window.partitionBy(*group))
-    by_quotient = Window.partitionBy(*group).orderBy(
-        F.desc(F.col(votes) / (2 * F.col("_held") + 1)), *party)
-    return held.withColumn("_left", left).withColumn(
-        "quota", F.col("_held") + (F.row_number().over(by_quotient) <= F.col("_left")).cast("long")
-    ).drop("_held", "_left", "_seats")
+    everyone = Window.partitionBy(*group)
+    part = F.coalesce(F.try_divide(F.col(votes), F.sum(votes).over(everyone)), F.lit(0.0))
+    reach = F.floor(1.5 * F.count("*").over(everyone) * part) + 2
+    rounded = F.floor(seats * part + 0.5)
+    listed = parties.withColumns({"_seats": seats, "_sure": F.greatest(rounded - reach, F.lit(0)), "_most": rounded + reach})
+    left = F.col("_seats") - F.sum("_sure").over(everyone)
+    open_seats = listed.withColumn("_left", left).withColumn("_seat", F.explode(F.sequence(F.col("_sure") + 1, F.col("_most"))))
+    by_quotient = Window.partitionBy(*group).orderBy(F.desc(F.col(votes) / (2 * F.col("_seat") - 1)), *party, "_seat")
+    won = F.when(F.row_number().over(by_quotient) <= F.col("_left"), 1).otherwise(0)
+    kept = [c for c in parties.columns if c not in (*group, *party)]
+    return open_seats.withColumn("_won", won).groupBy(*group, *party).agg(
+        *[F.first(c).alias(c) for c in kept], (F.first("_sure") + F.sum("_won")).cast("long").alias("quota")).select(
+        *parties.columns, "quota")
 
 
 def _with(left: DataFrame, right: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -94,11 +101,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_s
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (nth % len(weights) + 1).cast("int"))
     targets = source_targets(sources.withColumn("w", weight), F.col("w"), total_share, most_passes).drop("w")
 
+    # All blocks of the mix are dealt to the sources first, then within each source.
+    blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words)
+    targets = apportion(targets.withColumn("blocks", blocks), [], ["source"], "target", F.col("blocks")).drop(
+        "blocks").withColumnRenamed("quota", "source_quota")
+
     region = F.floor(F.col("shard") / REGION)
     regions = parts.groupBy("source", region.alias("region")).agg(F.sum("part_size").alias("region_size"))
     regions = apportion(
-        _with(regions, targets, ["source"], ["source_size", "target"]),
-        ["source"], ["region"], "region_size", F.round(F.col("target") / block_words)
+        _with(regions, targets, ["source"], ["source_size", "target", "source_quota"]),
+        ["source"], ["region"], "region_size", F.col("source_quota")
     ).withColumnRenamed("quota", "region_quota")
     quotas = apportion(
         _with(parts.withColumn("region", region), regions, ["source", "region"],

@@ -108,12 +108,15 @@ def fit(labelled: DataFrame, waves: int = 128, width: float = 3.0, ridge: float
 
     What reaches the driver is bounded by the parameters: sums of ``waves`` squared
     numbers and ``bins`` counts. ``width`` is the kernel's width in standard
-    deviations. A fifth of the documents, held out from the regression, fits the
-    calibration. None without labels.
+    deviations. About a fifth of the documents, chosen by a hash of their id, is held out
+    from the regression and fits the calibration; the smallest hash always belongs to it, so
+    there is something to calibrate by however few documents are labelled. Without any
+    label there is no model.
     """
     dims = range(len(STATISTICS))
+    place = F.xxhash64("doc_id", F.lit(seed))
     moments = labelled.agg(
-        F.count("*").alias("n"), *[F.avg(F.col("stats")[i]).alias(f"m{i}") for i in dims],
+        F.count("*").alias("n"), F.min(place).alias("first_place"), *[F.avg(F.col("stats")[i]).alias(f"m{i}") for i in dims],
         *[F.stddev_pop(F.col("stats")[i]).alias(f"s{i}") for i in dims]).first()
     if not moments["n"]:
         return None
@@ -134,9 +137,8 @@ def fit(labelled: DataFrame, waves: int = 128, width: float = 3.0, ridge: float
         i, j = np.indices(total.shape)
         yield pa.RecordBatch.from_pydict({"i": i.ravel(), "j": j.ravel(), "v": total.ravel()})
 
-    calibrates = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(5)) == 0
-    enough = moments["n"] >= 50  # else the same few documents serve both steps
-    sums = (labelled.where(~calibrates) if enough else labelled).select("stats", "label").mapInArrow(
+    calibrates = (F.pmod(place, F.lit(5)) == 0) | (place == moments["first_place"])
+    sums = labelled.where(~calibrates).select("stats", "label").mapInArrow(
         partial_sums, "i long, j long, v double").groupBy("i", "j").agg(F.sum("v").alias("v")).toPandas()
     normal = np.zeros((waves + 1, waves + 2))
     normal[sums["i"], sums["j"]] = sums["v"]
@@ -152,7 +154,7 @@ def fit(labelled: DataFrame, waves: int = 128, width: float = 3.0, ridge: float
                 at = np.clip((raw + 0.5) / 2 * bins, 0, bins - 1).astype(np.int64)
                 yield pa.RecordBatch.from_pydict({"bin": at, "label": batch.column("label").cast(pa.int64())})
 
-    held = (labelled.where(calibrates) if enough else labelled).select("stats", "label").mapInArrow(
+    held = labelled.where(calibrates).select("stats", "label").mapInArrow(
         binned, "bin long, label long").groupBy("bin").agg(
         F.count("*").alias("n"), F.sum("label").alias("p")).orderBy("bin").toPandas()
     steps = (held["bin"].to_numpy() + 0.5) * 2 / bins - 0.5

@@ -80,16 +80,16 @@ def _ratio(name: str) -> Column:
     return F.try_divide(F.col(over).cast("double"), F.col(under))
 
 
-def usual_ranges(measured: DataFrame, fence: float, precision: int = 12) -> DataFrame:
+def usual_ranges(measured: DataFrame, fence: float, sketch_size: int = 4096) -> DataFrame:
     """The usual range of every ratio per language and source, from mergeable quantile sketches.
 
-    ``precision`` is the size parameter of the sketches: 2^12 kept values put a
-    quartile within about 0.1% of its rank. A range reaches ``fence`` times the
+    With ``sketch_size`` values kept, a quartile is within about 0.1% of its rank, and exact
+    in groups of fewer documents than that. A range reaches ``fence`` times the
     distance between the quartiles beyond them. Documents that fail the base
     rules take no part.
     """
     sketches = measured.where(~F.col("base_failed")).groupBy(*GROUP).agg(
-        *[F.kll_sketch_agg_double(_ratio(r), precision).alias(r) for r in RATIOS])
+        *[F.kll_sketch_agg_double(_ratio(r), sketch_size).alias(r) for r in RATIOS])
     cols = []
     for name, (_, _, least) in RATIOS.items():
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))

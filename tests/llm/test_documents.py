@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import math
 import os
 import random
 import re
@@ -100,9 +101,48 @@ def test_mixed_corpus_meets_targets_of_thin_sources(spark, monkeypatch):
 
 
 def test_apportion_by_highest_quotients(spark):
-    parties = spark.createDataFrame([("g", "a", 53), ("g", "b", 24), ("g", "c", 23)], "g string, p string, votes long")
-    quota = {r["p"]: r["quota"] for r in mixing.apportion(parties, ["g"], ["p"], "votes", F.lit(7)).collect()}
-    assert quota == {"a": 3, "b": 2, "c": 2}
+    """Equal to dealing out one seat after another, also where a large party gets less than its whole share."""
+    rng = random.Random(12)
+    groups = {"a": ([53, 24, 23], 7), "b": ([5200] + [600] * 8, 10), "c": ([0, 0], 0), "d": ([1], 1000), "e": ([0, 5, 0], 3)}
+    for i in range(40):
+        groups[f"r{i}"] = ([int(rng.paretovariate(0.7)) for _ in range(rng.randint(1, 30))], rng.randint(0, 200))
+    rows = [(g, k, v, n) for g, (votes, n) in groups.items() for k, v in enumerate(votes)]
+    parties = spark.createDataFrame(rows, "g string, p int, votes long, seats long")
+    quota = {(r["g"], r["p"]): r["quota"] for r in mixing.apportion(parties, ["g"], ["p"], "votes", F.col("seats")).collect()}
+    for g, (votes, n) in groups.items():
+        held = [0] * len(votes)
+        for _ in range(n):
+            best = max(range(len(votes)), key=lambda k: (votes[k] / (2 * held[k] + 1), -k))
+            held[best] += 1
+        assert [quota[g, k] for k in range(len(votes))] == held, g
+
+
+def test_kept_documents_lie_in_exact_ranges(spark):
+    rng = random.Random(13)
+    rows = [(i, " ".join(w + "#" * (rng.random() < i % 7 / 20) for w in words(rng, 60 + i % 50).split())
+             + ("\nx" * (i % 11 == 0) * 9), rng.choice(["aa", None]), "s") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = quality_rules.quality_rules(docs, fence=1.0).collect()
+    lang = {r[0]: r[2] for r in rows}
+    usual = {r["doc_id"]: not r["base_failed"] for r in got}
+    for over, under, least in quality_rules.RATIOS.values():
+        for group in ("aa", None):
+            ratio = {r["doc_id"]: r[over] / r[under] for r in got if lang[r["doc_id"]] == group and not r["base_failed"]}
+            ranked = sorted(ratio.values())
+            low, high = (ranked[math.ceil(q * len(ranked)) - 1] for q in (0.25, 0.75))
+            reach = max(high - low, least)
+            for i, value in ratio.items():
+                usual[i] &= low - reach <= value <= high + reach
+    assert {r["doc_id"]: r["kept"] for r in got} == usual and 10 < sum(usual.values()) < 395
+
+
+@pytest.mark.parametrize("labelled", [1, 3, 60])
+def test_quality_from_few_labels_and_repeated_rows(spark, labelled):
+    rng = random.Random(14)
+    docs = spark.createDataFrame([(i, words(rng, 50 if i % 2 else 3)) for i in range(labelled)] * 20, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")).distinct()
+    scores = quality_model.score_quality(docs, labels).collect()
+    assert len(scores) == 20 * labelled and all(0 <= r["score"] <= 1 for r in scores)
 
 
 def test_languages_with_many_characters_stay(spark):
