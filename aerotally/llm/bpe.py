@@ -5,9 +5,11 @@ that can stand there in a finished encoding. It starts with the single
 characters, each allowed after each. Every merge, in order of priority, then
 adds one gadget: the pair itself becomes impossible, and the merged token is
 reached wherever its first part was and continues wherever its second part did.
-A word is encoded by walking its characters: at each place one token at most
-continues the encoding found so far, so a single pass over table entries gives
-the result without merging anything. The labels along the path are the encoding.
+
+Words are encoded many at a time by looking up transitions in tables. A tree of all
+tokens finds those that start at each character; the automaton then decides which of them
+continue the encoding so far. Each place in a word is reached by exactly one encoding, so
+nothing is merged and no way is tried twice. The labels along the path are the encoding.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +30,14 @@ from aerotally.llm.common import slices
 
 # Marks the end of a word; it is part of the last character's symbol.
 END = "\0"
+# Characters in the tables: 256 bytes, the end of a word, and one that is never found.
+END_CODE, NO_CODE, CODES = 256, 257, 258
 RUN_BYTES = 2_000_000
-# Pieces of text whose encoding a task remembers, and the longest of them in bytes; the memory is emptied when full.
-REMEMBERED = 600_000
-LONGEST_REMEMBERED = 48
-# The words of a text; all else is dropped.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+# Bytes for pieces of text whose encoding a task remembers, with what an entry takes by itself; emptied when full.
+REMEMBERED = 100_000_000
+ENTRY = 150
+# The words of a text and the blanks between its pieces; all else is dropped.
+WORDS_AND_BLANKS = regex.compile(r" |'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 SPACES = regex.compile(r"\p{White_Space}+")
 
 
@@ -43,7 +48,35 @@ def byte_letters() -> str:
     return "".join(chr(b if b in own else next(others)) for b in range(256))
 
 
-LETTERS = dict(enumerate(byte_letters()))
+class Lookup:
+    """A table from whole numbers to whole numbers that answers for many at a time; -1 for unknown ones."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        self.shift = np.uint64(64 - int(np.ceil(np.log2(len(keys) * 3 + 2))))
+        self.keys = np.full(1 << (64 - int(self.shift)), -1, np.int64)
+        self.values = np.full(len(self.keys), -1, np.int32)
+        place = self._place(keys)
+        while len(keys):  # A key goes to the first free place from its own on.
+            first = np.unique(place, return_index=True)[1]
+            first = first[self.keys[place[first]] < 0]
+            self.keys[place[first]], self.values[place[first]] = keys[first], values[first]
+            keys, values, place = (np.delete(x, first) for x in (keys, values, place))
+            place = (place + 1) % len(self.keys)
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        place = self._place(keys)
+        held = self.keys[place]
+        found = np.where(held == keys, self.values[place], -1)
+        on = np.flatnonzero((held != keys) & (held >= 0))
+        while len(on):
+            place[on] = (place[on] + 1) % len(self.keys)
+            held = self.keys[place[on]]
+            found[on] = np.where(held == keys[on], self.values[place[on]], -1)
+            on = on[(held != keys[on]) & (held >= 0)]
+        return found
 
 
 class TokenAutomaton:
@@ -84,49 +117,68 @@ class TokenAutomaton:
                 del number[ab]
         # Many tokens can follow the same ones; their columns are kept once.
         columns, which = np.unique(allowed.view(f"V{allowed.shape[1]}").ravel(), return_inverse=True)
-        self.allowed = columns.tobytes()
-        self.column = [int(w) * allowed.shape[1] for w in which]
-        self.place = [divmod(bit.get(t, 0), 8) for t in order]
+        self.allowed = np.frombuffer(columns.tobytes(), np.uint8)
+        self.column = which.ravel().astype(np.int64) * allowed.shape[1]
+        # The bit after the last token's stays set in every column: it stands for the start of a word.
+        self.place = np.array([bit.get(t, 0) for t in order] + [len(bit)], np.int64)
+        self.start = len(order)
         self.ids = np.array([vocab[names[t]] for t in order], np.int32)
-        self.length = [len(t) for t in order]
-        # Beginnings of tokens that are no tokens themselves lead on with -1.
-        self.steps = {t[:i]: -1 for t in number for i in range(1, len(t))} | number
-
-    def encode(self, word: str) -> bytes:
-        """The ids of one word, given as byte letters, as packed 32-bit integers.
-
-        The longest token that may come next is tried first. A place in the word is
-        reached by one encoding only, so a way that ends is never walked again.
+        self.length = np.array([len(t) for t in order], np.int64)
+
+        # The tree of all tokens: nodes are their beginnings, steps lead on by one character.
+        code = {letter: i for i, letter in enumerate(byte_letters())} | {END: END_CODE}
+        nodes, steps = {"": 0}, {}
+        for token in number:
+            for i in range(1, len(token) + 1):
+                if token[:i] not in nodes:
+                    nodes[token[:i]] = len(nodes)
+                    steps[nodes[token[:i - 1]] * CODES + code[token[i - 1]]] = nodes[token[:i]]
+        self.step = Lookup(np.array(list(steps), np.int64), np.array(list(steps.values()), np.int32))
+        self.token = np.full(len(nodes), -1, np.int64)
+        self.token[[nodes[t] for t in number]] = list(number.values())
+
+    def encode(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and where those of each word end.
+
+        ``words`` are bytes in UTF-8, with a line break after each word and none inside.
         """
-        text = word + END
-        n, start, before = len(text), 0, -1
-        steps, allowed, column, place = self.steps, self.allowed, self.column, self.place
-        path: list[int] = []
-        open_ways: list[list[int]] = []
-        while start < n:
-            ways = []
-            for end in range(start + 1, n + 1):
-                token = steps.get(text[start:end])
-                if token is None:
-                    break
-                if token >= 0:
-                    ways.append(token)
-            while True:
-                while not ways:
-                    start -= self.length[path.pop()]
-                    before = path[-1] if path else -1
-                    ways = open_ways.pop()
-                token = ways.pop()
-                if before >= 0:
-                    byte, shift = place[before]
-                    if not allowed[column[token] + byte] >> shift & 1:
-                        continue
-                break
-            path.append(token)
-            open_ways.append(ways)
-            start += self.length[token]
-            before = token
-        return self.ids[path].tobytes()
+        last = np.flatnonzero(words == 10)
+        sizes = np.diff(last, prepend=-1)
+        first = last - sizes + 1
+        codes = np.append(words.astype(np.int64), NO_CODE)
+        codes[last] = END_CODE
+
+        # All tokens that start at each character.
+        at = np.delete(np.arange(len(codes) - 1), last)
+        node, width, found = np.zeros(len(at), np.int64), 0, []
+        while len(at):
+            node = self.step(node * CODES + codes[at + width])
+            at, node, width = at[node >= 0], node[node >= 0], width + 1
+            whole = self.token[node]
+            found.append(np.stack([at, np.full(len(at), width), whole])[:, whole >= 0])
+        start, size, token = np.concatenate(found, axis=1) if found else np.empty((3, 0), np.int64)
+
+        # From left to right, the one token that ends at each place and continues what ends before it.
+        distance = start - np.repeat(first, sizes)[start]
+        order = np.argsort(distance, kind="stable")
+        start, size, token = start[order], size[order], token[order]
+        ending = np.full(len(codes), -1)
+        turns = np.cumsum(np.bincount(distance))
+        for turn, (low, high) in enumerate(zip([0, *turns[:-1]], turns)):
+            s, t = start[low:high], token[low:high]
+            before = ending[s - 1] if turn else np.full(len(s), self.start)
+            place = self.place[before]
+            fits = (before >= 0) & (self.allowed[self.column[t] + (place >> 3)] >> (place & 7) & 1 == 1)
+            ending[(s + size[low:high] - 1)[fits]] = t[fits]
+
+        # Back from the end of each word.
+        chosen = np.zeros(len(codes), bool)
+        here, begin = last, first
+        while len(here):
+            chosen[here] = True
+            here = here - self.length[ending[here]]
+            here, begin = here[here >= begin], begin[here >= begin]
+        return self.ids[ending[chosen]], np.cumsum(chosen)[last]
 
 
 class Tokenizer:
@@ -142,45 +194,48 @@ class Tokenizer:
         self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
         names = map(regex.escape, sorted(self.special, key=len, reverse=True))
         self.special_names = regex.compile(f"({'|'.join(names)})") if self.special else None
-        self.pieces: dict[bytes, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.held = 0
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text; names of special tokens in it become these tokens."""
+    def _pieces(self, text: str) -> list[bytes]:
+        """The text between blanks, ready to encode; names of special tokens stay pieces of their own."""
         out: list[bytes] = []
         for part in self.special_names.split(text) if self.special_names else [text]:
             if part in self.special:
-                out.append(np.int32(self.special[part]).tobytes())
+                out.append(b" " + part.encode())  # No other piece holds a blank.
                 continue
             if not part.isascii():
                 part = SPACES.sub(" ", unicodedata.normalize("NFC", part)).replace("Σ", "σ")
             # Bytes are split at the six ASCII white-space characters only, and no word holds one.
-            pieces = part.lower().encode("utf-8").split()
-            known = self.pieces
-            if len(known) > REMEMBERED:
-                known.clear()
-            for piece in pieces:
-                ids = known.get(piece)
-                if ids is None:
-                    ids = b"".join(map(self._word, WORD.findall(piece.decode("utf-8"))))
-                    if len(piece) <= LONGEST_REMEMBERED:
-                        known[piece] = ids
-                out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
-
-    def _word(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            ids = self.automaton.encode(word.encode("utf-8").decode("latin-1").translate(LETTERS))
-            if len(word) <= LONGEST_REMEMBERED:
-                self.words[word] = ids
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
-        """The labels of the ids, joined by blanks, as the file names no other way to decode."""
-        return " ".join(map(self.labels.__getitem__, ids))
+            out += part.lower().encode("utf-8").split()
+        return out
+
+    def _learn(self, pieces: set[bytes]) -> None:
+        """Encodes pieces and remembers them."""
+        special = {b" " + name.encode(): np.int32(i).tobytes() for name, i in self.special.items()}
+        new = {p: special[p] for p in pieces & special.keys()}
+        plain = list(pieces - special.keys())
+        if plain:
+            lines = "\n".join(WORDS_AND_BLANKS.findall(b" ".join(plain).decode("utf-8"))) + "\n"
+            data = np.frombuffer(lines.encode("utf-8"), np.uint8)
+            blanks = np.flatnonzero(data == 32)
+            ids, ends = self.automaton.encode(np.delete(data, [blanks, blanks + 1]))
+            breaks = np.setdiff1d(np.flatnonzero(data == 10), blanks + 1, assume_unique=True)
+            words = np.searchsorted(breaks, np.append(blanks, len(data)))
+            ends, packed = 4 * np.append(0, ends)[words], ids.tobytes()
+            new |= {p: packed[a:b] for p, a, b in zip(plain, [0, *ends.tolist()], ends.tolist())}
+        self.known |= new
+        self.held += sum(map(len, new.keys())) + sum(map(len, new.values())) + ENTRY * len(new)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text; names of special tokens in it become these tokens."""
+        pieces = [self._pieces(t) for t in texts]
+        different = set().union(*pieces)
+        if self.held > REMEMBERED:
+            self.known, self.held = {}, 0
+        self._learn(different - self.known.keys())
+        known = self.known.__getitem__
+        return [np.frombuffer(b"".join(map(known, own)), np.int32) for own in pieces]
 
 
 @lru_cache(maxsize=2)
@@ -196,7 +251,7 @@ def encode(df: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = shared.value
         for batch in slices(batches, "text", RUN_BYTES):
-            rows = [tokenizer.encode(t or "") for t in batch.column("text").to_pylist()]
+            rows = tokenizer.encode([t or "" for t in batch.column("text").to_pylist()])
             ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
             yield pa.RecordBatch.from_pydict({key: batch.column("key"), "ids": ids})
@@ -207,17 +262,23 @@ def encode(df: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str =
 
 
 def decode(df: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFrame:
-    """``key``, ``ids`` and ``decoded`` for every row of encoded texts."""
-    shared = df.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
+    """``key``, ``ids`` and ``decoded`` for every row of encoded texts; null ids count as none.
+
+    The labels of the ids are joined by blanks, as the file names no other way to decode.
+    """
+    labels = load_tokenizer(tokenizer_path).labels
+    shared = df.sparkSession.sparkContext.broadcast([labels.get(i) for i in range(max(labels) + 1)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = shared.value
+        labels = pa.array(shared.value, pa.string())
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 part = batch.slice(i, 256)
-                texts = [tokenizer.decode(ids or []) for ids in part.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_pydict({
-                    key: part.column(key), "ids": part.column("ids"), "decoded": pa.array(texts, pa.string())})
+                ids = part.column("ids")
+                ends = np.cumsum([0, *pc.list_value_length(ids).to_pylist()]).astype(np.int32)
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), labels.take(pc.list_flatten(ids))), " ")
+                yield pa.RecordBatch.from_pydict({key: part.column(key), "ids": ids, "decoded": texts})
 
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, "ids").mapInArrow(run, f"`{key}` {kind}, ids array<int>, decoded string")
+    return df.select(key, F.coalesce("ids", F.array().cast("array<int>")).alias("ids")).mapInArrow(
+        run, f"`{key}` {kind}, ids array<int>, decoded string")
