@@ -34,7 +34,7 @@ END = "\0"
 END_CODE, NO_CODE, CODES = 256, 257, 258
 RUN_BYTES = 2_000_000
 # Bytes for pieces of text whose encoding a task remembers, with what an entry takes by itself; emptied when full.
-REMEMBERED = 100_000_000
+REMEMBERED = 60_000_000
 ENTRY = 150
 # The words of a text and the blanks between its pieces; all else is dropped.
 WORDS_AND_BLANKS = regex.compile(r" |'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -197,6 +197,10 @@ class Tokenizer:
         self.known: dict[bytes, bytes] = {}
         self.held = 0
 
+    def label_list(self) -> list[str | None]:
+        """The label of every id, by id."""
+        return [self.labels.get(i) for i in range(max(self.labels) + 1)]
+
     def _pieces(self, text: str) -> list[bytes]:
         """The text between blanks, ready to encode; names of special tokens stay pieces of their own."""
         out: list[bytes] = []
@@ -244,21 +248,32 @@ def load_tokenizer(path: str) -> Tokenizer:
     return Tokenizer(path)
 
 
+def _encoded(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key, ids`` from batches of ``key, text``."""
+    for batch in slices(batches, "text", RUN_BYTES):
+        rows = tokenizer.encode([t or "" for t in batch.column("text").to_pylist()])
+        ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
+        yield pa.RecordBatch.from_pydict({"key": batch.column("key"), "ids": ids})
+
+
+def _decoded(labels: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key, ids, decoded`` from batches of ``key, ids``: the labels of the ids, joined by blanks."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, 256):
+            key, ids = (batch.column(c).slice(i, 256) for c in ("key", "ids"))
+            ends = np.cumsum([0, *pc.list_value_length(ids).to_pylist()]).astype(np.int32)
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), labels.take(pc.list_flatten(ids))), " ")
+            yield pa.RecordBatch.from_pydict({"key": key, "ids": ids, "decoded": texts})
+
+
 def encode(df: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``ids`` (array of int) for every row; null texts count as empty and get no ids."""
     shared = df.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = shared.value
-        for batch in slices(batches, "text", RUN_BYTES):
-            rows = tokenizer.encode([t or "" for t in batch.column("text").to_pylist()])
-            ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
-            yield pa.RecordBatch.from_pydict({key: batch.column("key"), "ids": ids})
-
-    kind = df.schema[key].dataType.simpleString()
-    return df.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        run, f"`{key}` {kind}, ids array<int>")
+    rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return rows.mapInArrow(
+        lambda batches: _encoded(shared.value, batches),
+        f"key {df.schema[key].dataType.simpleString()}, ids array<int>").withColumnRenamed("key", key)
 
 
 def decode(df: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFrame:
@@ -266,19 +281,21 @@ def decode(df: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFrame
 
     The labels of the ids are joined by blanks, as the file names no other way to decode.
     """
-    labels = load_tokenizer(tokenizer_path).labels
-    shared = df.sparkSession.sparkContext.broadcast([labels.get(i) for i in range(max(labels) + 1)])
+    shared = df.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path).label_list())
+    rows = df.select(F.col(key).alias("key"), F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    return rows.mapInArrow(
+        lambda batches: _decoded(pa.array(shared.value, pa.string()), batches),
+        f"key {df.schema[key].dataType.simpleString()}, ids array<int>, decoded string").withColumnRenamed("key", key)
+
+
+def encode_and_decode(df: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The result of :func:`encode` and then :func:`decode`, both in one pass through Python."""
+    shared = df.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels = pa.array(shared.value, pa.string())
-        for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                part = batch.slice(i, 256)
-                ids = part.column("ids")
-                ends = np.cumsum([0, *pc.list_value_length(ids).to_pylist()]).astype(np.int32)
-                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), labels.take(pc.list_flatten(ids))), " ")
-                yield pa.RecordBatch.from_pydict({key: part.column(key), "ids": ids, "decoded": texts})
-
-    kind = df.schema[key].dataType.simpleString()
-    return df.select(key, F.coalesce("ids", F.array().cast("array<int>")).alias("ids")).mapInArrow(
-        run, f"`{key}` {kind}, ids array<int>, decoded string")
+        tokenizer = shared.value
+        return _decoded(pa.array(tokenizer.label_list(), pa.string()), _encoded(tokenizer, batches))
+
+    rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return rows.mapInArrow(
+        run, f"key {df.schema[key].dataType.simpleString()}, ids array<int>, decoded string").withColumnRenamed("key", key)

@@ -51,8 +51,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: number of tokens and digests of both results."""
-    encoded = bpe.encode(table(spark, data_dir, "documents"), tokenizer_path())
-    return bpe.decode(encoded, tokenizer_path()).select(
+    return bpe.encode_and_decode(table(spark, data_dir, "documents"), tokenizer_path()).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

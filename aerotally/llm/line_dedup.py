@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from aerotally.llm.common import slices, stored
 from aerotally.llm.periodic_runs import flat_words
 
-RUN_BYTES = 8_000_000
-BASE = 0x9E3779B97F4A7C15
+RUN_BYTES = 4_000_000
+# Odd constants that spread hashes.
+BASE, BYTE_BASE, MIX = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xBF58476D1CE4E5B9
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -46,12 +47,25 @@ def _marks(hashes: np.ndarray, size: int) -> np.ndarray:
     return marks.view(np.int64)
 
 
-def word_runs(text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers and the marks of all runs of ``size`` words, in order."""
-    words = np.array(text.encode("utf-8", "surrogatepass").split(), object)
-    if len(words) < size:
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of every word, none of which may be empty."""
+    if not len(words):
+        return np.empty(0, np.uint64)
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    starts, sizes = offsets[:-1] - offsets[0], np.diff(offsets)
+    power = np.cumprod(np.full(sizes.max(), BYTE_BASE, np.uint64))
+    place = np.arange(len(data), dtype=np.int32) - np.repeat(starts, sizes)
+    sums = np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * power[place], starts)
+    # Mixed, so that sums over words of these sums do not cancel out.
+    sums = (sums ^ (sums >> np.uint64(32))) * np.uint64(MIX)
+    return sums ^ (sums >> np.uint64(29))
+
+
+def word_runs(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and the marks of all runs of ``size`` words of one text, in order."""
+    if len(hashes) < size:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes = pd.util.hash_array(words, categorize=False)
     return _numbers(hashes, size).view(np.int64), _marks(hashes, size)
 
 
@@ -67,9 +81,7 @@ def text_marks(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     words, rows = flat_words(texts)
     if len(words) < size:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    coded = words.cast(pa.binary()).dictionary_encode()
-    different = np.array(coded.dictionary.to_pylist(), object)
-    marks = _marks(pd.util.hash_array(different, categorize=False)[coded.indices.to_numpy()], size)
+    marks = _marks(word_hashes(words), size)
     inside = rows[size - 1:] == rows[:len(marks)]
     marks, rows = marks[inside], rows[:len(marks)][inside]
     # Neighbours mostly share their mark, so few are left to sort.
@@ -135,8 +147,11 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", RUN_BYTES):
-            for doc, text, shared in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))):
-                runs, marks = word_runs(text, min_words)
+            words, rows = flat_words(batch.column("text"))
+            hashes, ends = word_hashes(words), np.searchsorted(rows, np.arange(batch.num_rows), side="right")
+            for doc, start, end, shared in zip(
+                    batch.column("doc_id").to_pylist(), [0, *ends[:-1]], ends, batch.column("marks").to_pylist()):
+                runs, marks = word_runs(hashes[start:end], min_words)
                 starts = np.flatnonzero(np.isin(marks, np.array(shared, np.int64)))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(np.full(len(starts), doc, np.int64)), "run": pa.array(runs[starts]),

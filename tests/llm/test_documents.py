@@ -219,7 +219,9 @@ def test_encoding_equals_the_library(odd_documents, no_documents, spark):
     docs = odd_documents.select("doc_id", "text").union(
         spark.createDataFrame([(100 + i, t) for i, t in enumerate(odd)], "doc_id long, text string"))
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
-    for r in bpe.decode(bpe.encode(docs, TOKENIZER), TOKENIZER).collect():
+    rows = bpe.decode(bpe.encode(docs, TOKENIZER), TOKENIZER).collect()
+    assert sorted(rows) == sorted(bpe.encode_and_decode(docs, TOKENIZER).collect())
+    for r in rows:
         ids = library.encode(texts[r["doc_id"]], add_special_tokens=False).ids
         assert r["ids"] == ids and r["decoded"] == library.decode(ids, skip_special_tokens=False)
     assert bpe.encode(no_documents, TOKENIZER).count() == 0
