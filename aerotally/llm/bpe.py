@@ -32,9 +32,10 @@ from aerotally.llm.common import slices
 END = "\0"
 # Characters in the tables: 256 bytes, the end of a word, and one that is never found.
 END_CODE, NO_CODE, CODES = 256, 257, 258
-RUN_BYTES = 2_000_000
+# Small runs of text, as finding all tokens in new words takes a hundred times their size.
+RUN_BYTES = 400_000
 # Bytes for pieces of text whose encoding a task remembers, with what an entry takes by itself; emptied when full.
-REMEMBERED = 60_000_000
+REMEMBERED = 40_000_000
 ENTRY = 150
 # The words of a text and the blanks between its pieces; all else is dropped.
 WORDS_AND_BLANKS = regex.compile(r" |'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from aerotally.llm.common import slices, stored
 from aerotally.llm.periodic_runs import flat_words
 
-RUN_BYTES = 4_000_000
+# Small runs, as hashing takes some forty times their size.
+RUN_BYTES = 1_000_000
 # Odd constants that spread hashes.
 BASE, BYTE_BASE, MIX = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xBF58476D1CE4E5B9
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
