@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.sources.tables import new_workspace
@@ -15,6 +15,9 @@ from aerotally.sources.tables import new_workspace
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 
+# Documents that go to Python at once.
+BATCH_ROWS = 1000
+
 
 def word_array(text: Column) -> Column:
     """The words of a text in order; an empty array for null or blank text."""
@@ -45,6 +48,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> None:
+    """Lets this session hand texts to Python in batches of ``rows`` rows at most.
+
+    Spark's own limit suits narrow rows. With whole documents, each batch takes its size several
+    times over, in the executor and in Python.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    held = int(spark.conf.get(name))
+    if held <= 0 or held > rows:
+        spark.conf.set(name, rows)
+
+
 def fold(held_out: int, parts: int, key: str = "doc_id") -> Column:
     """True for rows whose crc32 of the key as text leaves ``held_out`` modulo ``parts``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts == held_out

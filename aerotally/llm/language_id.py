@@ -21,8 +21,9 @@ from aerotally.llm.common import slices, stored
 
 GRAM = 3
 HASHES = 3
-# Texts are handled in runs of about so many bytes, which bounds a task's memory.
-RUN_BYTES = 2_000_000
+# Texts are counted and judged in runs of about so many bytes, which bounds a task's memory.
+COUNT_BYTES = 2_000_000
+RUN_BYTES = 500_000
 MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
@@ -76,7 +77,7 @@ def _slots(packed: np.ndarray, size: int) -> Iterator[np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", RUN_BYTES):
+    for batch in slices(batches, "text", COUNT_BYTES):
         langs = np.array(batch.column("lang").to_pylist(), object)
         texts = batch.column("text").to_pylist()
         for lang in sorted(set(langs)):
