@@ -40,8 +40,8 @@ def table_reports() -> dict[str, Callable[..., DataFrame]]:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            first, *others = inspect.signature(fn).parameters
-            if first == "flights" and set(others) <= set(REPORT_ARGUMENTS):
+            parameters = list(inspect.signature(fn).parameters)
+            if parameters[:1] == ["flights"] and set(parameters[1:]) <= set(REPORT_ARGUMENTS):
                 found[name] = fn
     return found
 
