@@ -63,10 +63,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes all pages as WARC archives, reads these back and lists their records."""
+    """Writes all pages as WARC archives, reads these back and lists their records.
+
+    Stretches that can't be read go to the table ``gaps`` beside the archives.
+    """
     path = new_workspace(spark, "page-archives")
-    warc.write_archives(warc.with_first_copies(table(spark, data_dir, "pages")), path)
-    return warc.read_archives(spark, path).where("problem is null").select(
+    warc.write_archives(warc.with_first_copies(table(spark, data_dir, "pages")), f"{path}/archives")
+    return warc.salvage_archives(spark, f"{path}/archives", f"{path}/gaps").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "archive", "offset")
 
 

@@ -5,7 +5,8 @@ the distances of its members to the pivot bound every score a query can reach
 there. A query first gets a k-th best score that it is sure to reach; then only
 the groups whose best possible score isn't below it receive a copy of the query,
 and every group is searched on its own. Groups are split into cells of bounded
-size, so equal vectors in any number don't meet in one task.
+size and their queries into blocks, so neither equal vectors nor queries meet in
+one task in any number.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from aerotally.llm.common import stored
 
 CELL_ROWS = 512
+# Queries that one task compares with a cell.
+BLOCK_QUERIES = 4096
 
 
 def usable(vector: Column) -> Column:
@@ -29,10 +32,10 @@ def usable(vector: Column) -> Column:
     return F.coalesce(good & (F.size(vector) > 0), F.lit(False))
 
 
-def _matrix(vectors: pa.Array | pd.Series, dims: int) -> np.ndarray:
+def _matrix(vectors: pa.Array | pd.Series, dims: int, dtype: type = np.float64) -> np.ndarray:
     """Rows of equal length; missing components at the end count as 0."""
-    rows = [np.asarray(v, dtype=np.float64) for v in vectors]
-    out = np.zeros((len(rows), dims))
+    rows = [np.asarray(v, dtype=dtype) for v in vectors]
+    out = np.zeros((len(rows), dims), dtype)
     for i, r in enumerate(rows):
         out[i, :len(r)] = r
     return out
@@ -75,7 +78,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = 64,
     compared with the vector of its own id. Returns ``query_id``, ``rank`` (from 1),
     ``vec_id``, ``score``; ties go to the smaller id, and a query gets all vectors if
     there are fewer than ``k``. Vectors of different lengths are compared as if the
-    shorter ended in zeros. ``pivots`` vectors, chosen by a hash of their ids, serve
+    shorter ended in zeros. Scores are exact as long as they fit a long. ``pivots`` vectors, chosen by a hash of their ids, serve
     as pivots; any choice gives the same result.
     """
     spark = vectors.sparkSession
@@ -94,14 +97,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = 64,
         F.col("n") <= k + 1).groupBy("grp").agg(F.max("dist").alias("near"), F.max("n").alias("held"))
     summary = grouped.groupBy("grp").agg(F.count("*").alias("size"), F.max("dist").alias("radius")).join(
         near, "grp").toPandas().sort_values("grp")
-    cells = np.ceil(summary["size"].to_numpy() / CELL_ROWS).astype(int)
     shared = spark.sparkContext.broadcast((
         centres[summary["grp"]], summary["grp"].to_numpy(), summary["radius"].to_numpy(),
-        summary["near"].to_numpy(), summary["held"].to_numpy(), cells))
+        summary["near"].to_numpy(), summary["held"].to_numpy()))
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for every query and cell that may hold one of its k best."""
-        p, grp, radius, near_k, held, n_cells = shared.value
+        """One row for every query and group that may hold one of its k best."""
+        p, grp, radius, near_k, held = shared.value
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -110,18 +112,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = 64,
             sure = np.where(held > k, middle - near_width, -np.inf).max(axis=1)
             _, width = _bounds(q, p, radius)
             query, group = np.nonzero(middle + width >= sure[:, None])
-            times = n_cells[group]
-            cell = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            query, group = np.repeat(query, times), np.repeat(group, times)
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("id").take(pa.array(query)), "vec": batch.column("vec").take(pa.array(query)),
-                "grp": grp[group].astype(np.int32), "cell": cell.astype(np.int32)})
+                "grp": grp[group].astype(np.int32)})
 
     def search(data: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        """The k best of one cell for each query sent there."""
+        """The k best of one cell for each query of one block."""
         x, q = _matrix(data["vec"], dims), _matrix(asked["vec"], dims)
         if max(np.abs(x).max(initial=0), 1) * max(np.abs(q).max(initial=0), 1) * dims >= 2 ** 53:
-            x, q = x.astype(np.int64), q.astype(np.int64)  # beyond what doubles hold exactly
+            # Beyond what doubles hold exactly.
+            x, q = _matrix(data["vec"], dims, np.int64), _matrix(asked["vec"], dims, np.int64)
         ids, out = data["id"].to_numpy(), []
         for query_id, scores in zip(asked["id"], (q @ x.T).astype(np.int64)):
             best = np.lexsort((ids, -scores))[:k + 1]
@@ -129,12 +129,23 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = 64,
             out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": scores[best]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    sizes = spark.createDataFrame(
-        [(int(g), int(c)) for g, c in zip(summary["grp"], cells)], "grp int, cells int")
-    data = grouped.join(F.broadcast(sizes), "grp").select(
-        "id", "vec", "grp", F.pmod(F.xxhash64("id"), F.col("cells")).cast("int").alias("cell"))
-    sent = queries.select("id", "vec").mapInArrow(visits, "id long, vec array<long>, grp int, cell int")
-    found = data.groupBy("grp", "cell").cogroup(sent.groupBy("grp", "cell")).applyInPandas(
+    # Every cell of a group meets every block of the queries that visit the group; one row per group says how many.
+    sent = stored(queries.select("id", "vec").mapInArrow(visits, "id long, vec array<long>, grp int"), "knn-visits")
+    visitors = {r["grp"]: r["count"] for r in sent.groupBy("grp").count().collect()}
+    sizes = F.broadcast(spark.createDataFrame(
+        [(int(g), -(-int(n) // CELL_ROWS), -(-visitors[g] // BLOCK_QUERIES))
+         for g, n in zip(summary["grp"], summary["size"]) if g in visitors], "grp int, cells int, blocks int"))
+
+    def dealt(parts: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
+
+    def each(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    data = grouped.join(sizes, "grp").select("id", "vec", "grp", dealt("cells").alias("cell"), each("blocks").alias("block"))
+    asked = sent.join(sizes, "grp").select("id", "vec", "grp", each("cells").alias("cell"), dealt("blocks").alias("block"))
+    place = ["grp", "cell", "block"]
+    found = data.groupBy(*place).cogroup(asked.groupBy(*place)).applyInPandas(
         search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

@@ -26,6 +26,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 RECORDS = ("archive string, offset long, length long, problem string, record_type string, page_id long, "
            "target_uri string, payload_digest string, payload_bytes long, refers_to long, payload binary")
+# Compressed bytes after which an archive ends; readers hold one archive in memory.
+ARCHIVE_BYTES = 32 << 20
 DIGESTS = ("md5", "sha1", "sha224", "sha256", "sha384", "sha512")
 
 
@@ -81,22 +83,33 @@ def member(data: bytes) -> bytes:
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z",
-                   records_per_archive: int = 10_000) -> None:
+                   archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Writes the result of :func:`with_first_copies` as archives below ``path``.
 
+    An archive ends with the record that takes it to ``archive_bytes``. Every task
+    numbers its archives from 0 and writes each into the folder of its number.
+
     Spark's text writer puts the members into the files, so any file system that
     Spark can write to will do and a task that is repeated leaves no half file.
     It ends each row with a byte of our choice: the zero that ends every member.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        volume = held = 0
         for batch in batches:
             for i in range(0, batch.num_rows, 64):
                 rows = batch.slice(i, 64).to_pylist()
                 members = [member(record(**row, date=date))[:-1] for row in rows]
-                yield pa.RecordBatch.from_pydict({"member": pa.array(members, pa.binary())})
+                volumes = []
+                for data in members:
+                    volumes.append(volume)
+                    held += len(data) + 1
+                    if held >= archive_bytes:
+                        volume, held = volume + 1, 0
+                yield pa.RecordBatch.from_pydict({
+                    "member": pa.array(members, pa.binary()), "volume": pa.array(volumes, pa.int32())})
 
-    pages.mapInArrow(packed, "member binary").select(F.col("member").cast("string")).write.option(
-        "lineSep", "\0").option("maxRecordsPerFile", records_per_archive).text(path)
+    pages.mapInArrow(packed, "member binary, volume int").select(
+        F.col("member").cast("string"), "volume").write.partitionBy("volume").option("lineSep", "\0").text(path)
 
 
 def inflate(data: bytes, at: int) -> tuple[bytes, int]:
@@ -214,3 +227,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     return files.select("path", "content").mapInArrow(records, RECORDS)
+
+
+def salvage_archives(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+    """The sound records below ``path`` without their payloads; the gaps between them go to ``quarantine``.
+
+    That table has one row for every stretch of bytes without a sound record:
+    ``archive``, ``offset``, ``length`` and ``problem``. It is empty if all is sound.
+    """
+    rows = stored(read_archives(spark, path).drop("payload"), "archive-records")
+    rows.where("problem is not null").select("archive", "offset", "length", "problem").write.parquet(quarantine)
+    return rows.where("problem is null").drop("problem")

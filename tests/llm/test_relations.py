@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import pathlib
 import random
 
 import numpy as np
@@ -76,7 +77,7 @@ def test_components_of_a_long_chain(spark, monkeypatch):
     assert len(steps) < 20
 
 
-def test_top_k_matches_brute_force(spark):
+def test_top_k_matches_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(1)
     x = rng.integers(-1000, 1000, (900, 8))
     x[300:700] = x[300]  # many equal vectors, hence many ties
@@ -89,11 +90,23 @@ def test_top_k_matches_brute_force(spark):
         best = [j for j in np.lexsort((np.arange(900), -scores)) if j != q][:10]
         expected |= {(q, n + 1, int(j), int(scores[j])) for n, j in enumerate(best)}
     assert {tuple(r) for r in got} == expected
+    monkeypatch.setattr(knn, "BLOCK_QUERIES", 4)
+    monkeypatch.setattr(knn, "CELL_ROWS", 50)
+    split = knn.top_k(vectors, vectors.where("id % 30 = 0"), k=10, pivots=7).collect()
+    assert {tuple(r) for r in split} == expected
     few = vectors.where("id < 4")
     assert knn.top_k(few, few.where("id = 0")).count() == 3
     assert knn.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_top_k_keeps_every_digit(spark):
+    big = 2 ** 60
+    vectors = spark.createDataFrame([(i, [big + i, 1]) for i in range(5)] + [(9, [1, 0])], "id long, vec array<long>")
+    got = knn.top_k(vectors, vectors.where("id = 9"), k=3).collect()
+    assert [(r["vec_id"], r["score"]) for r in sorted(got, key=lambda r: r["rank"])] == [
+        (4, big + 4), (3, big + 3), (2, big + 2)]
+
+
 def test_usable_vectors(spark):
     rows = [(1, [1.0, 2.0]), (2, None), (3, []), (4, [None, 1.0]), (5, [float("nan")]), (6, [float("-inf")])]
     df = spark.createDataFrame(rows, "id long, v array<float>")
@@ -157,7 +170,7 @@ def test_archives_round_trip(spark, scratch_dir):
         [(3, "http://a/ b", page), (1, None, page), (2, "u", "small"), (4, "u", "small"), (5, "u", None),
          (6, "u", "WARC/1.1\r\n\r\n" * 20), (7, "u", page), (8, "long", "x" * 17_000_000)],
         "page_id long, url string, html string")
-    warc.write_archives(warc.with_first_copies(pages), f"{scratch_dir}/w", records_per_archive=3)
+    warc.write_archives(warc.with_first_copies(pages), f"{scratch_dir}/w", archive_bytes=500)
     got = {r["page_id"]: r for r in warc.read_archives(spark, f"{scratch_dir}/w").collect()}
     html = {r["page_id"]: (r["html"] or "").encode() for r in pages.collect()}
     assert {i: r["refers_to"] for i, r in got.items() if r["record_type"] == "revisit"} == {3: 1, 7: 1}
@@ -165,6 +178,19 @@ def test_archives_round_trip(spark, scratch_dir):
     assert all(r["payload"] == html[i] for i, r in got.items() if r["record_type"] == "response") and len(got) == 8
 
 
+def test_gaps_of_damaged_archives_are_set_aside(spark, scratch_dir):
+    digest = hashlib.sha256(b"body").hexdigest()
+    records = [warc.member(warc.record(i, "u", b"body", digest, None, "2000-01-01T00:00:00Z")) for i in range(5)]
+    folder = pathlib.Path(scratch_dir, "damaged")
+    folder.mkdir()
+    # The third record is cut short, made up for the test.
+    (folder / "part-0").write_bytes(b"".join([*records[:2], records[2][:40], *records[3:]]))
+    sound = warc.salvage_archives(spark, str(folder), f"{scratch_dir}/gaps").collect()
+    assert sorted(r["page_id"] for r in sound) == [0, 1, 3, 4]
+    gap = spark.read.parquet(f"{scratch_dir}/gaps").first()
+    assert (gap["offset"], gap["length"]) == (len(records[0] + records[1]), 40)
+
+
 def test_salvage_goes_on_after_damage():
     digest = hashlib.sha256(b"body").hexdigest()
     records = [warc.record(i, "u", b"body", digest, None, "2000-01-01T00:00:00Z") for i in range(6)]
