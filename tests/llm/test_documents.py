@@ -100,6 +100,17 @@ def test_mixed_corpus_meets_targets_of_thin_sources(spark, monkeypatch):
     assert all(abs(100 * kept[s] - target[s]) <= 50.001 for s in "ab") and kept["c"] == 1
 
 
+def test_mixed_corpus_repeats_what_the_mix_takes(spark):
+    """Documents come as often as the mix takes them; only those it takes in part are rounded."""
+    rng = random.Random(5)
+    docs = spark.createDataFrame(
+        [(i, words(rng, rng.randint(1, 60)), "ab"[i % 2]) for i in range(400)], "doc_id long, text string, source string")
+    mix = mixing.mix_sources(docs, shard_words=1000)
+    copies = collections.Counter(r["doc_id"] for r in mixing.repeat_documents(docs, mix).collect())
+    other = [r for r in mix.collect() if abs(copies[r["doc_id"]] * r["size"] - r["taken"]) >= r["size"]]
+    assert len(other) <= 4  # where a source's rounded parts don't add up to its target
+
+
 def test_apportion_by_highest_quotients(spark):
     """Equal to dealing out one seat after another, also where a large party gets less than its whole share."""
     rng = random.Random(12)
